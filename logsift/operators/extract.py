@@ -198,6 +198,14 @@ AUTH_EVENT_COLUMNS = (
 )
 
 
+def auth_rows(decoded: DataFrame, test_account: str = P.DEFAULT_TEST_ACCOUNT) -> DataFrame:
+    """Decoded rows that are auth events, in the ``AUTH_EVENT_COLUMNS`` layout."""
+    rows = auth_columns(decoded, test_account)
+    return keep_where(rows, F.col("kind").isNotNull()).select(
+        "event_id", *envelope_columns(), *AUTH_EVENT_COLUMNS[4:]
+    )
+
+
 def auth_events(log: DataFrame, infer: bool = False, test_account: str = P.DEFAULT_TEST_ACCOUNT) -> DataFrame:
     """Every recognised login, logout, failed login or command, with fields.
 
@@ -208,10 +216,7 @@ def auth_events(log: DataFrame, infer: bool = False, test_account: str = P.DEFAU
     decoded = decode_body(log.select("event_id", "headers", "body"))
     if infer:
         decoded = infer_program(decoded).drop("inferred")
-    rows = auth_columns(decoded, test_account)
-    return keep_where(rows, F.col("kind").isNotNull()).select(
-        "event_id", *envelope_columns(), *AUTH_EVENT_COLUMNS[4:]
-    )
+    return auth_rows(decoded, test_account)
 
 
 def kind_view(auth: DataFrame, kind: str, columns) -> DataFrame:

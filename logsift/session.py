@@ -11,18 +11,22 @@ def shared_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder when
     it was set with ``setCheckpointDir``).  Streaming checkpoints and sink
     tables written by the jobs go below it, so every executor and a restarted
-    driver see them.  Raises when the cluster names no such folder: a
-    machine-local temporary folder would not survive a lost executor.
+    driver see them.  On a cluster it must be set: a machine-local temporary
+    folder would not survive a lost executor, so the call fails instead.  A
+    single-machine (``local``) session without one gets a fresh folder of its
+    own, set as its checkpoint folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        value = sc.getCheckpointDir()
+    if not value and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="logsift-"))
+        value = sc.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return value.rstrip("/")
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions import patterns as P
 from logsift.operators.audit import audit_split
-from logsift.operators.extract import auth_columns
-from logsift.operators.envelope import decode_body, envelope_columns
+from logsift.operators.extract import auth_events
 from logsift.operators.ingest import landing_parse
 from logsift.operators.processing import alert_lines, monitoring_probe, process_events
 from logsift.operators.rules import RuleMatcher
@@ -54,11 +53,7 @@ def start_audit_stream_load(log_stream: DataFrame, out: str, trigger=DEFAULT_INT
     One extraction pass per micro-batch feeds all three outputs:
     ``<out>/login_data``, ``<out>/run_commands`` and ``<out>/timestamp_rejects``.
     """
-    decoded = decode_body(log_stream.select("event_id", "headers", "body"))
-    auth = auth_columns(decoded).where(F.col("kind").isNotNull()).select(
-        "event_id", *envelope_columns(), "kind", "usr", "ip", "command"
-    )
-    split = audit_split(auth)
+    split = audit_split(auth_events(log_stream))
 
     def handle(batch, batch_id):
         with persisted(batch):
