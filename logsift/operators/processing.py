@@ -23,10 +23,7 @@ ENRICHED_KEYS = ("usr", "ip", "workstation", "command", "event")
 def rule_pairs(log: DataFrame, matcher: RuleMatcher) -> DataFrame:
     """(event_id, rule) for every matching (input row, active rule) pair."""
     decoded = decode_body(log.select("event_id", "body"))
-    return (
-        matcher.with_matches(decoded, "body", "_matched")
-        .select("event_id", F.explode(F.col("_matched")).alias("rule"))
-    )
+    return matcher.explode_matches(decoded, ["event_id"], "body", "rule")
 
 
 def tag_first_rule(log: DataFrame, matcher: RuleMatcher) -> DataFrame:

@@ -10,13 +10,16 @@ Matching never shuffles events.  The active rule set is small next to the
 event stream, so it is compiled once on the driver, after a size check, into
 one of two row-local forms:
 
-* ``inline`` (up to ``INLINE_VALUE_LIMIT`` values): plain column expressions
-  (``contains``/``=`` under ``CASE WHEN``), compiled by whole-stage codegen and
-  short-circuited, so the first rule that matches stops the search;
+* ``inline`` (small sets, up to ``INLINE_VALUE_LIMIT`` values and rules):
+  plain column expressions (``contains``/``=`` under ``CASE WHEN``), compiled
+  by whole-stage codegen and short-circuited, so the first rule that matches
+  stops the search;
 * ``automaton`` (up to ``AUTOMATON_VALUE_LIMIT`` values): an Aho-Corasick
   automaton over all values, shipped once per executor as a broadcast and run
   in ``mapInPandas`` over Arrow batches; its cost per event grows with the
-  body length, not with the number of rules.
+  body length, not with the number of rules or values.  Large CASE chains
+  compile to methods too big for the JIT, so beyond a few dozen values the
+  automaton is the faster of the two.
 
 Above the automaton bound the load fails with a clear error rather than
 broadcast an unbounded table.
@@ -31,7 +34,8 @@ from pyspark.sql import types as T
 from logsift.functions.patterns import DEFAULT_SENSOR
 from logsift.schemas import RULE_FIELDS
 
-INLINE_VALUE_LIMIT = 4_000
+# Rule sets up to this many values (plus rules) compile to inline expressions.
+INLINE_VALUE_LIMIT = 64
 AUTOMATON_VALUE_LIMIT = 5_000_000
 MATCH_MODES = ("contains", "exact")
 
@@ -169,6 +173,20 @@ class RuleMatcher:
             return df.withColumn(out, self.all_expr(F.col(body)))
         return _automaton_matches(df, self, body, out, first_only=False)
 
+    def explode_matches(self, df: DataFrame, keep, body: str = "body", out: str = "rule") -> DataFrame:
+        """``keep`` columns plus ``out``, one row per matching rule.
+
+        The generator takes the match expression itself, not a column that
+        holds it: Catalyst infers a ``size(...) > 0`` filter from an exploded
+        column and pushes it below the projections with every alias
+        substituted, evaluating the expression (and the body decoding) many
+        times per row.
+        """
+        if self.strategy == "inline":
+            return df.select(*keep, F.explode(self.all_expr(F.col(body))).alias(out))
+        matched = _automaton_matches(df.select(*keep, body), self, body, "_matched", first_only=False)
+        return matched.select(*keep, F.explode(F.coalesce(F.col("_matched"), F.array())).alias(out))
+
     def with_first(self, df: DataFrame, body: str = "body", out: str = "event") -> DataFrame:
         """Add ``out``: the first matching rule name, or NULL."""
         if self.strategy == "inline":
@@ -241,7 +259,10 @@ def _match_one(text, index, names, first_only):
 
 
 def _automaton_matches(df: DataFrame, matcher: RuleMatcher, body: str, out: str, first_only: bool) -> DataFrame:
+    from logsift.session import ship_package
+
     spark = df.sparkSession
+    ship_package(spark)
     shared = spark.sparkContext.broadcast((matcher.specs, matcher.mode))
     names = [s.rule for s in matcher.specs]
     out_type = T.StringType() if first_only else T.ArrayType(T.StringType())
