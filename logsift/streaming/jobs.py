@@ -17,6 +17,7 @@ from logsift.operators.extract import auth_events
 from logsift.operators.ingest import landing_parse
 from logsift.operators.processing import alert_lines, monitoring_probe, process_events
 from logsift.operators.rules import RuleMatcher
+from logsift.plans.sinks import append_command_table, append_login_table
 from logsift.schemas import COMMAND_TABLE_COLUMNS, LOGIN_TABLE_COLUMNS
 from logsift.streaming.runner import (
     DEFAULT_INTERVAL,
@@ -47,20 +48,29 @@ def start_monitoring_stream(log_stream: DataFrame, rules: DataFrame, out: str, t
     return start_foreach(lines, handle, f"{out}/_checkpoint", trigger, "monitoring_stream")
 
 
-def start_audit_stream_load(log_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL):
+def start_audit_stream_load(log_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL, jdbc: dict | None = None):
     """Append login rows, command rows and timestamp rejects as events arrive.
 
     One extraction pass per micro-batch feeds all three outputs:
     ``<out>/login_data``, ``<out>/run_commands`` and ``<out>/timestamp_rejects``.
+    The folder outputs are exactly once (each batch replaces its own folder).
+    With ``jdbc`` (``url`` plus connection properties) the login and command
+    rows are appended to the database tables ``login_data`` and
+    ``run_commands`` instead; a batch replayed after a failure is appended
+    again, so database delivery is at least once.
     """
     split = audit_split(auth_events(log_stream))
 
     def handle(batch, batch_id):
         with persisted(batch):
-            write_batch(batch.where(F.col("target") == "login").select(*LOGIN_TABLE_COLUMNS),
-                        f"{out}/login_data", batch_id)
-            write_batch(batch.where(F.col("target") == "command").select(*COMMAND_TABLE_COLUMNS),
-                        f"{out}/run_commands", batch_id)
+            login = batch.where(F.col("target") == "login")
+            command = batch.where(F.col("target") == "command")
+            if jdbc is not None:
+                append_login_table(login, "login_data", jdbc=jdbc)
+                append_command_table(command, "run_commands", jdbc=jdbc)
+            else:
+                write_batch(login.select(*LOGIN_TABLE_COLUMNS), f"{out}/login_data", batch_id)
+                write_batch(command.select(*COMMAND_TABLE_COLUMNS), f"{out}/run_commands", batch_id)
             write_batch(batch.where(F.col("target") == "reject").select("event_id", "kind", "timestamp"),
                         f"{out}/timestamp_rejects", batch_id)
 
