@@ -205,12 +205,34 @@ FROM (
 
 # -- extraction -----------------------------------------------------------------
 
+# Log rows whose program headers were inferred from the body first.
+_INFERRED_LOG = r""",
+log_inferred AS (
+  SELECT rid, event_id, received_at, body,
+    CASE WHEN headers IS NOT NULL AND body IS NOT NULL AND NOT map_contains(headers, 'programname')
+              AND regexp_matches(body, '(\S*):')
+         THEN map_concat(map_from_entries(list_filter(map_entries(headers),
+                lambda e: e.key NOT IN ('programname', 'syslogtag'))),
+              MAP {'programname': regexp_extract(body, '(\S*):', 1), 'syslogtag': regexp_extract(body, '(\S*):', 1)})
+         ELSE headers END AS headers
+  FROM log
+)"""
+INFERRED_AUTH_CTE = AUTH_CTE.replace(LOG_CTE, LOG_CTE + _INFERRED_LOG, 1).replace(
+    "FROM log\n),\na1 AS", "FROM log_inferred\n),\na1 AS", 1
+)
+
 AUTH_EVENTS_SQL = _with(
     AUTH_CTE,
     'SELECT event_id, host, "timestamp", syslogtag, route, kind, usr, ip, workstation, logon_id, command FROM auth',
 )
 
 
+AUTH_EVENTS_INFERRED_SQL = _with(
+    INFERRED_AUTH_CTE,
+    'SELECT event_id, host, "timestamp", syslogtag, route, kind, usr, ip, workstation, logon_id, command FROM auth',
+)
+
+
 def _kind_sql(kind: str, columns: str) -> str:
     return _with(AUTH_CTE, f"SELECT event_id, {columns} FROM auth WHERE kind = '{kind}'")
 

@@ -15,6 +15,7 @@ CASES = {
     "keyword_filter": sql.KEYWORD_FILTER_SQL,
     "windows_noise_filter": sql.WINDOWS_NOISE_FILTER_SQL,
     "auth_events": sql.AUTH_EVENTS_SQL,
+    "auth_events_inferred": sql.AUTH_EVENTS_INFERRED_SQL,
     "ssh_accept": sql.SSH_ACCEPT_SQL,
     "ssh_logout": sql.SSH_LOGOUT_SQL,
     "ssh_failure": sql.SSH_FAILURE_SQL,
