@@ -90,63 +90,93 @@ def auth_columns(df: DataFrame, test_account: str = P.DEFAULT_TEST_ACCOUNT) -> D
     NULL; then ``kind`` and the final fields.  Each regex runs at most once
     per row and only on rows whose cheap literal tests picked it.
     """
-    body = F.col("body")
-    step1 = df.withColumn("route", route()).withColumn(
-        "_sel",
-        F.when(F.col("route") == "ssh", F.regexp_extract(body, P.SSH_MARKER, 1))
-        .when(F.col("route") == "command", F.lit("command"))
-        .when(F.col("route") == "windows", windows_branch(body, test_account).cast("string")),
+    e = _auth_expressions(test_account)
+    step1 = df.select("*", e["route"].alias("route")).select("*", e["sel"].alias("_sel"))
+    step2 = step1.select("*", e["u"].alias("_u"), e["i"].alias("_i"), e["w"].alias("_w"), e["c"].alias("_c"))
+    # None of the user, address or workstation groups can match ''; the
+    # command group can, so it stays as captured (it is used only with a user).
+    step3 = step2.select(
+        *[c for c in step2.columns if c not in ("_u", "_i", "_w")],
+        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("_u", "_i", "_w")],
     )
+    step4 = step3.select("*", e["kind"].alias("kind"))
+    k = F.col("kind")
+    return step4.select(
+        *[c for c in df.columns],
+        "route",
+        "kind",
+        F.when(k.isNotNull(), F.col("_u")).alias("usr"),
+        F.when(k.isNotNull(), F.col("_i")).alias("ip"),
+        F.when(k.isNotNull(), F.col("_w")).alias("workstation"),
+        e["logon_id"].alias("logon_id"),
+        F.when(k.isNotNull(), F.col("_c")).alias("command"),
+    )
+
+
+_EXPRESSIONS = {}
+
+
+def _auth_expressions(test_account: str) -> dict:
+    """The extraction expressions, built once per test account and JVM.
+
+    They are unresolved column trees (over ``body``, ``headers`` and the
+    intermediate ``_sel``/``_u``/``_i``/``_w`` columns), so one set serves every
+    DataFrame; building them costs thousands of calls into the JVM, which a
+    streaming job would otherwise repeat for every micro-batch.
+    """
+    from pyspark import SparkContext
+
+    key = (test_account, id(SparkContext._gateway))
+    if key in _EXPRESSIONS:
+        return _EXPRESSIONS[key]
+    body = F.col("body")
     sel = F.col("_sel")
 
     def rx(pattern, group=1):
         return F.regexp_extract(body, pattern, group)
 
+    e = {"route": route()}
+    e["sel"] = (
+        F.when(F.col("route") == "ssh", rx(P.SSH_MARKER))
+        .when(F.col("route") == "command", F.lit("command"))
+        .when(F.col("route") == "windows", windows_branch(body, test_account).cast("string"))
+    )
     # Raw captures per selector ('' when absent): user, address, workstation, command.
-    step2 = step1.select(
-        "*",
-        _pick(
-            sel,
-            {
-                "Accepted": rx(P.SSH_ACCEPT, 2),
-                "Failed password": rx(P.SSH_FAILURE, 2),
-                "Failed password for invalid user": rx(P.SSH_INVALID_USER, 2),
-                "session closed": rx(P.SSH_LOGOUT),
-                "command": rx(P.SSH_COMMAND),
-                "1": rx(P.DC_LOGIN_USR),
-                "2": rx(P.DC_LOGIN_USR),
-                "3": rx(P.DC_FAILURE_USR),
-                "4": rx(P.DC_FAILURE_USR),
-                "5": rx(P.TS_LOGIN_USR),
-                "6": rx(P.TS_USR),
-                "7": rx(P.TS_USR),
-            },
-        ).alias("_u"),
-        _pick(
-            sel,
-            {
-                "Accepted": rx(P.SSH_ACCEPT, 3),
-                "Failed password": rx(P.SSH_FAILURE, 3),
-                "Failed password for invalid user": rx(P.SSH_INVALID_USER, 3),
-                "1": rx(P.DC_IP),
-                "2": rx(P.DC_IP),
-                "3": rx(P.DC_IP),
-                "4": rx(P.DC_IP),
-                "5": rx(P.TS_IP),
-            },
-        ).alias("_i"),
-        _pick(sel, {"2": rx(P.DC_WORKSTATION), "4": rx(P.DC_WORKSTATION), "5": rx(P.TS_WORKSTATION)}).alias("_w"),
-        _pick(sel, {"command": rx(P.SSH_COMMAND, 2)}).alias("_c"),
+    e["u"] = _pick(
+        sel,
+        {
+            "Accepted": rx(P.SSH_ACCEPT, 2),
+            "Failed password": rx(P.SSH_FAILURE, 2),
+            "Failed password for invalid user": rx(P.SSH_INVALID_USER, 2),
+            "session closed": rx(P.SSH_LOGOUT),
+            "command": rx(P.SSH_COMMAND),
+            "1": rx(P.DC_LOGIN_USR),
+            "2": rx(P.DC_LOGIN_USR),
+            "3": rx(P.DC_FAILURE_USR),
+            "4": rx(P.DC_FAILURE_USR),
+            "5": rx(P.TS_LOGIN_USR),
+            "6": rx(P.TS_USR),
+            "7": rx(P.TS_USR),
+        },
     )
-    # None of the user, address or workstation groups can match ''; the
-    # command group can, so it stays as captured (it is used only with a user).
-    step3 = step2.select(
-        *[c for c in step2.columns if c not in ("_u", "_i", "_w")],
-        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("_u", "_i", "_w")],
+    e["i"] = _pick(
+        sel,
+        {
+            "Accepted": rx(P.SSH_ACCEPT, 3),
+            "Failed password": rx(P.SSH_FAILURE, 3),
+            "Failed password for invalid user": rx(P.SSH_INVALID_USER, 3),
+            "1": rx(P.DC_IP),
+            "2": rx(P.DC_IP),
+            "3": rx(P.DC_IP),
+            "4": rx(P.DC_IP),
+            "5": rx(P.TS_IP),
+        },
     )
+    e["w"] = _pick(sel, {"2": rx(P.DC_WORKSTATION), "4": rx(P.DC_WORKSTATION), "5": rx(P.TS_WORKSTATION)})
+    e["c"] = _pick(sel, {"command": rx(P.SSH_COMMAND, 2)})
     u, i, w = F.col("_u"), F.col("_i"), F.col("_w")
     have_u = u.isNotNull()
-    kind = _pick(
+    e["kind"] = _pick(
         sel,
         {
             "Accepted": F.when(have_u, F.lit("ssh_accept")),
@@ -163,24 +193,13 @@ def auth_columns(df: DataFrame, test_account: str = P.DEFAULT_TEST_ACCOUNT) -> D
             "7": F.when(have_u, F.lit("win_ts_failure")),
         },
     )
-    step4 = step3.withColumn("kind", kind)
     k = F.col("kind")
-    logon_id = F.nullif(
-        F.when(k.isin("win_dc_login", "win_dc_login_ws"), rx(P.DC_LOGON_ID)).when(
-            k == "win_ts_login", rx(P.TS_LOGON_ID)
-        ),
+    e["logon_id"] = F.nullif(
+        F.when(k.isin("win_dc_login", "win_dc_login_ws"), rx(P.DC_LOGON_ID)).when(k == "win_ts_login", rx(P.TS_LOGON_ID)),
         F.lit(""),
     )
-    return step4.select(
-        *[c for c in df.columns],
-        "route",
-        "kind",
-        F.when(k.isNotNull(), u).alias("usr"),
-        F.when(k.isNotNull(), i).alias("ip"),
-        F.when(k.isNotNull(), w).alias("workstation"),
-        logon_id.alias("logon_id"),
-        F.when(k.isNotNull(), F.col("_c")).alias("command"),
-    )
+    _EXPRESSIONS[key] = e
+    return e
 
 
 AUTH_EVENT_COLUMNS = (

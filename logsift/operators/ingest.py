@@ -14,6 +14,8 @@ or a numeric body are told apart from the valid forms without any Python.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsift.functions.rows import keep_where
+
 
 
 def _clean(line: Column) -> Column:
@@ -68,9 +70,11 @@ def landing_parse(landing: DataFrame) -> DataFrame:
 
 def ingest_json_logs(landing: DataFrame) -> DataFrame:
     """Valid lines as log rows: file_name, line_no, event_id, headers, body."""
-    return landing_parse(landing).where(F.col("valid")).select("file_name", "line_no", "event_id", "headers", "body")
+    parsed = landing_parse(landing)
+    return keep_where(parsed, F.col("valid")).select("file_name", "line_no", "event_id", "headers", "body")
 
 
 def landing_rejects(landing: DataFrame) -> DataFrame:
     """Invalid lines, unchanged: file_name, line_no, line."""
-    return landing_parse(landing).where(~F.col("valid")).select("file_name", "line_no", "line")
+    parsed = landing_parse(landing)
+    return keep_where(parsed, ~F.col("valid")).select("file_name", "line_no", "line")

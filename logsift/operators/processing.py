@@ -73,9 +73,25 @@ def process_events(log: DataFrame, matcher: RuleMatcher) -> DataFrame:
     return processed_rows(log, matcher).select(*PROCESSED_COLUMNS)
 
 
+_EXPRESSIONS = {}
+
+
+def _expression(name, build):
+    """Build a column expression once per JVM (streams re-plan per batch)."""
+    from pyspark import SparkContext
+
+    key = (name, id(SparkContext._gateway))
+    if key not in _EXPRESSIONS:
+        _EXPRESSIONS[key] = build()
+    return _EXPRESSIONS[key]
+
+
 def enrich(rows: DataFrame) -> DataFrame:
     """Write the derived fields of processed rows back into ``headers``."""
-    return rows.withColumn("headers", set_entries(F.col("headers"), [(k, F.col(k)) for k in ENRICHED_KEYS]))
+    expr = _expression(
+        "enrich", lambda: set_entries(F.col("headers"), [(k, F.col(k)) for k in ENRICHED_KEYS])
+    )
+    return rows.withColumn("headers", expr)
 
 
 def enrich_headers(log: DataFrame, matcher: RuleMatcher) -> DataFrame:
@@ -95,15 +111,16 @@ def filter_header_value(log: DataFrame, matcher: RuleMatcher, value: str = P.DEF
 
 def event_line(rows: DataFrame, prefix: str = "") -> DataFrame:
     """Add ``line``: ``Event: header:{k=v, ...} body:...`` with sorted keys."""
-    return rows.withColumn(
-        "line",
-        F.concat(
+    expr = _expression(
+        ("line", prefix),
+        lambda: F.concat(
             F.lit(prefix + "Event: header:{"),
             render_sorted(F.col("headers")),
             F.lit("} body:"),
             F.coalesce(F.col("body"), F.lit("null")),
         ),
     )
+    return rows.withColumn("line", expr)
 
 
 def format_events(log: DataFrame, matcher: RuleMatcher) -> DataFrame:

@@ -153,14 +153,29 @@ class RuleMatcher:
 
     def first_expr(self, body: Column) -> Column:
         """Name of the first matching rule, or NULL (inline strategy)."""
+        return self._memo(("first", body), lambda: self._first_expr(body))
+
+    def all_expr(self, body: Column) -> Column:
+        """Names of all matching rules in rule order (inline strategy)."""
+        return self._memo(("all", body), lambda: self._all_expr(body))
+
+    def _memo(self, key, build):
+        # Expression trees are built once per matcher and body column, so a
+        # stream re-planning each micro-batch does not rebuild them.
+        cache = self.__dict__.setdefault("_exprs", {})
+        name = (key[0], str(key[1]))
+        if name not in cache:
+            cache[name] = build()
+        return cache[name]
+
+    def _first_expr(self, body: Column) -> Column:
         out = None
         for spec in self.specs:
             cond, name = self.rule_condition(spec, body), F.lit(spec.rule)
             out = F.when(cond, name) if out is None else out.when(cond, name)
         return out if out is not None else F.lit(None).cast("string")
 
-    def all_expr(self, body: Column) -> Column:
-        """Names of all matching rules in rule order (inline strategy)."""
+    def _all_expr(self, body: Column) -> Column:
         if not self.specs:
             return F.array().cast("array<string>")
         return F.array_compact(F.array(*[F.when(self.rule_condition(s, body), F.lit(s.rule)) for s in self.specs]))
