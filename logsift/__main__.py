@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from logsift.plans import jobs
-from logsift.sources.tables import read_landing_stream, read_log_stream, read_rules
+from logsift.sources.tables import read_landing_files_stream, read_landing_stream, read_log_stream, read_rules
 from logsift.streaming import jobs as streams
 from logsift.streaming.runner import DEFAULT_INTERVAL
 
@@ -40,6 +40,7 @@ def main(argv=None):
     live.add_argument("--data", required=True)
     live.add_argument("--out", required=True, help="shared folder for outputs and the checkpoint")
     live.add_argument("--interval", default=DEFAULT_INTERVAL)
+    live.add_argument("--files", help="for ingest: folder of landed JSON-lines files instead of the landing table")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"logsift {args.command}").getOrCreate()
@@ -61,7 +62,9 @@ def main(argv=None):
     elif args.name == "probe":
         query = streams.start_probe_stream(log(), read_rules(spark, args.data), args.out, args.interval)
     elif args.name == "ingest":
-        query = streams.start_json_ingest(read_landing_stream(spark, args.data), args.out, args.interval)
+        source = (read_landing_files_stream(spark, args.files) if args.files
+                  else read_landing_stream(spark, args.data))
+        query = streams.start_json_ingest(source, args.out, args.interval)
     elif args.name == "console":
         rows = streams.processed_stream(log(), read_rules(spark, args.data))
         query = streams.start_console_sink(rows, args.out, args.interval)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.functions import patterns as P
-from logsift.operators import audit, envelope, extract, ingest, processing
+from logsift.operators import audit, detect, envelope, extract, ingest, processing
 from logsift.operators.rules import RuleMatcher, rule_values as _rule_values, rules_for_sensor as _rules_for_sensor
 from logsift.plans import sinks
 from logsift.schemas import LOGIN_TABLE_SCHEMA
@@ -225,6 +225,11 @@ def timestamp_rejects(spark, data_dir):
     return audit.timestamp_rejects(_auth(spark, data_dir))
 
 
+def failed_login_bursts(spark, data_dir):
+    """Hosts with 10 or more failed logins in a 10-minute window."""
+    return detect.failed_login_bursts(login_data(spark, data_dir))
+
+
 def login_table_sink(spark, data_dir):
     """Append login rows to a (new) login table and read the table back."""
     target = f"{run_folder(spark, 'login_table')}/login_data"

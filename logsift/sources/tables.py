@@ -7,6 +7,7 @@ a file or a folder of files).  Readers never infer a schema.
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsift.schemas import LANDING_SCHEMA, LOG_SCHEMA, RULE_SCHEMA
 
@@ -90,3 +91,35 @@ def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_landing_stream(spark: SparkSession, data_dir: str, max_files_per_trigger=None) -> DataFrame:
     """Landed log-file lines as a stream of files."""
     return _read_stream(spark, data_dir, LANDING_TABLE, LANDING_SCHEMA, max_files_per_trigger)
+
+
+def _landing_lines(files: DataFrame) -> DataFrame:
+    """Whole files (path, modification time, text) to one row per line."""
+    text = F.col("value")
+    # One final newline ends the last line; it does not start an empty one.
+    lines = F.when(text == "", F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(text, r"\n\z", ""), "\n")
+    )
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.posexplode(lines).alias("pos", "line"),
+    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line", "file_modified")
+
+
+def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed JSON-lines files as landing rows (file_name, line_no, line, file_modified).
+
+    Each file is read whole by one task, which numbers its lines; relays roll
+    their files at a bounded size, so a file always fits one task.  Line
+    ends are ``\\n``; a ``\\r`` before it stays in the line.
+    """
+    return _landing_lines(spark.read.text(path, wholetext=True))
+
+
+def read_landing_files_stream(spark: SparkSession, path: str, max_files_per_trigger=None) -> DataFrame:
+    """New landed files in ``path`` as a stream of landing rows."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return _landing_lines(reader.text(path, wholetext=True))

@@ -41,6 +41,7 @@ CASES = {
     "win_failed_login": sql.WIN_FAILED_LOGIN_SQL,
     "login_data": sql.LOGIN_DATA_SQL,
     "run_commands": sql.RUN_COMMANDS_SQL,
+    "failed_login_bursts": sql.FAILED_LOGIN_BURSTS_SQL,
     "timestamp_rejects": sql.TIMESTAMP_REJECTS_SQL,
     "rule_table": sql.RULE_TABLE_SQL,
     "rules_for_sensor": sql.RULES_FOR_SENSOR_SQL,

@@ -124,3 +124,28 @@ def test_landing_line_rules(spark):
     assert valid[1]["event_id"] == 1 and valid[1]["headers"] == {"host": "h", "x": None} and valid[1]["body"] == "café"
     assert valid[11]["headers"] is None and valid[11]["body"] is None
     assert valid[13]["event_id"] == -9223372036854775808
+
+
+def test_landing_files_read_with_line_numbers(spark):
+    from logsift.sources.tables import read_landing_files, read_landing_files_stream
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    # Landed files made up for the test.
+    with open(f"{folder}/relay-a.json", "w", encoding="utf-8", newline="") as fh:
+        fh.write('{"event_id": 1, "body": "a"}\n\n{"event_id": 2, "body": "b"}\r\n{"event_id": 3\n')
+    with open(f"{folder}/relay-b.json", "w", encoding="utf-8", newline="") as fh:
+        fh.write('{"event_id": 4, "headers": {"host": "h"}}')
+    rows = read_landing_files(spark, folder)
+    got = sorted((os.path.basename(r["file_name"]), r["line_no"], r["line"]) for r in rows.collect())
+    assert got == [
+        ("relay-a.json", 1, '{"event_id": 1, "body": "a"}'),
+        ("relay-a.json", 2, ""),
+        ("relay-a.json", 3, '{"event_id": 2, "body": "b"}\r'),
+        ("relay-a.json", 4, '{"event_id": 3'),
+        ("relay-b.json", 1, '{"event_id": 4, "headers": {"host": "h"}}'),
+    ]
+    assert sorted(r["event_id"] for r in ingest.ingest_json_logs(rows).collect()) == [1, 2, 4]
+    out = f"{folder}-out"
+    streams.start_json_ingest(read_landing_files_stream(spark, folder), out, trigger=None).awaitTermination()
+    assert sorted(r["event_id"] for r in spark.read.parquet(f"{out}/log").collect()) == [1, 2, 4]
+    assert spark.read.parquet(f"{out}/rejects").count() == 2
