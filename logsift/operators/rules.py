@@ -127,6 +127,20 @@ class RuleMatcher:
             specs.append(RuleSpec(row["rule"], row["priority"], tuple(fields)))
         return cls(specs, mode, strategy)
 
+    def broadcast(self, spark):
+        """The rule index as a broadcast, created once per matcher and context.
+
+        A stream compiles its matcher once at start; reusing one broadcast
+        lets each executor's Python workers keep the automaton they built
+        for it across micro-batches instead of rebuilding it every batch.
+        """
+        held = self.__dict__.get("_broadcast")
+        sc = spark.sparkContext
+        if held is None or held[0] != sc.applicationId:
+            held = (sc.applicationId, sc.broadcast((self.specs, self.mode)))
+            self.__dict__["_broadcast"] = held
+        return held[1]
+
     def subset(self, keep) -> "RuleMatcher":
         """The rules whose name satisfies ``keep``, same mode and strategy."""
         return RuleMatcher([s for s in self.specs if keep(s.rule)], self.mode, self.strategy)
@@ -278,13 +292,13 @@ def _automaton_matches(df: DataFrame, matcher: RuleMatcher, body: str, out: str,
 
     spark = df.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast((matcher.specs, matcher.mode))
+    shared = matcher.broadcast(spark)
+    key = (spark.sparkContext.applicationId, shared._jbroadcast.id())
     names = [s.rule for s in matcher.specs]
     out_type = T.StringType() if first_only else T.ArrayType(T.StringType())
     schema = T.StructType(df.schema.fields + [T.StructField(out, out_type)])
 
     def run(batches):
-        key = shared.id if hasattr(shared, "id") else id(shared)
         index = _AUTOMATA.get(key)
         if index is None:
             index = _AUTOMATA[key] = _compile_automaton(shared.value)
