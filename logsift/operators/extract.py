@@ -220,7 +220,8 @@ AUTH_EVENT_COLUMNS = (
 def auth_rows(decoded: DataFrame, test_account: str = P.DEFAULT_TEST_ACCOUNT) -> DataFrame:
     """Decoded rows that are auth events, in the ``AUTH_EVENT_COLUMNS`` layout."""
     rows = auth_columns(decoded, test_account)
-    return keep_where(rows, F.col("kind").isNotNull()).select(
+    carried = ["event_id", "headers", *AUTH_EVENT_COLUMNS[4:]]
+    return keep_where(rows, F.col("kind").isNotNull(), carried).select(
         "event_id", *envelope_columns(), *AUTH_EVENT_COLUMNS[4:]
     )
 

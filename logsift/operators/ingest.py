@@ -71,10 +71,12 @@ def landing_parse(landing: DataFrame) -> DataFrame:
 def ingest_json_logs(landing: DataFrame) -> DataFrame:
     """Valid lines as log rows: file_name, line_no, event_id, headers, body."""
     parsed = landing_parse(landing)
-    return keep_where(parsed, F.col("valid")).select("file_name", "line_no", "event_id", "headers", "body")
+    out = ["file_name", "line_no", "event_id", "headers", "body"]
+    return keep_where(parsed, F.col("valid"), out).select(*out)
 
 
 def landing_rejects(landing: DataFrame) -> DataFrame:
     """Invalid lines, unchanged: file_name, line_no, line."""
     parsed = landing_parse(landing)
-    return keep_where(parsed, ~F.col("valid")).select("file_name", "line_no", "line")
+    out = ["file_name", "line_no", "line"]
+    return keep_where(parsed, ~F.col("valid"), out).select(*out)

@@ -48,29 +48,33 @@ def monitoring_probe(log: DataFrame, matcher: RuleMatcher, hits_only: bool = Fal
     return out.where(F.col("probe") == "Found alert") if hits_only else out
 
 
-def processed_rows(log: DataFrame, matcher: RuleMatcher, infer: bool = False) -> DataFrame:
+def processed_rows(log: DataFrame, matcher: RuleMatcher, infer: bool = False,
+                   keep=("event_id", "headers", "body")) -> DataFrame:
     """Auth events as they are, other events tagged with their first rule.
 
-    Keeps every input column (body decoded) and adds route, kind, usr, ip,
-    workstation, logon_id, command and event.  Auth events are never
+    Returns the ``keep`` input columns (body decoded) plus route, kind, usr,
+    ip, workstation, logon_id, command and event.  Auth events are never
     rule-tagged; rows that are neither auth events nor matched are dropped.
-    At most one output row per input row.
+    At most one output row per input row.  Only the ``keep`` columns travel
+    past the rule matcher, which the optimizer cannot prune through.
     """
-    decoded = decode_body(log)
+    needed = list(dict.fromkeys(["event_id", "headers", "body", *keep]))
+    decoded = decode_body(log.select(*needed))
     if infer:
         from logsift.operators.envelope import infer_program
 
         decoded = infer_program(decoded).drop("inferred")
     auth = auth_columns(decoded)
+    fields = ["route", "kind", "usr", "ip", "workstation", "logon_id", "command"]
     # Rule tagging is guarded by kind IS NULL, so auth rows skip the rules.
-    untagged = auth.withColumn("_body_for_rules", F.when(F.col("kind").isNull(), F.col("body")))
+    untagged = auth.select(*keep, *fields, F.when(F.col("kind").isNull(), F.col("body")).alias("_body_for_rules"))
     tagged = matcher.with_first(untagged, "_body_for_rules", "event").drop("_body_for_rules")
     return keep_where(tagged, F.col("kind").isNotNull() | F.col("event").isNotNull())
 
 
 def process_events(log: DataFrame, matcher: RuleMatcher) -> DataFrame:
     """event_id, kind, the auth fields and the rule tag of every kept row."""
-    return processed_rows(log, matcher).select(*PROCESSED_COLUMNS)
+    return processed_rows(log, matcher, keep=("event_id",)).select(*PROCESSED_COLUMNS)
 
 
 _EXPRESSIONS = {}
@@ -96,7 +100,7 @@ def enrich(rows: DataFrame) -> DataFrame:
 
 def enrich_headers(log: DataFrame, matcher: RuleMatcher) -> DataFrame:
     """event_id and the enriched header map of every processed row."""
-    return enrich(processed_rows(log, matcher)).select("event_id", "headers")
+    return enrich(processed_rows(log, matcher, keep=("event_id", "headers"))).select("event_id", "headers")
 
 
 def header_value_filter(rows: DataFrame, value: str = P.DEFAULT_ALERT_VALUE) -> DataFrame:
@@ -106,7 +110,8 @@ def header_value_filter(rows: DataFrame, value: str = P.DEFAULT_ALERT_VALUE) ->
 
 def filter_header_value(log: DataFrame, matcher: RuleMatcher, value: str = P.DEFAULT_ALERT_VALUE) -> DataFrame:
     """event_id, kind and event of processed rows carrying ``value``."""
-    return header_value_filter(enrich(processed_rows(log, matcher)), value).select("event_id", "kind", "event")
+    rows = processed_rows(log, matcher, keep=("event_id", "headers"))
+    return header_value_filter(enrich(rows), value).select("event_id", "kind", "event")
 
 
 def event_line(rows: DataFrame, prefix: str = "") -> DataFrame:
@@ -156,4 +161,5 @@ def alerts_by_rule(processed: DataFrame) -> DataFrame:
 def processed_table(log: DataFrame, matcher: RuleMatcher) -> DataFrame:
     """Rows of the processed events table (event_id, received_at, headers,
     body, kind, event), headers enriched, body decoded."""
-    return enrich(processed_rows(log, matcher)).select("event_id", "received_at", "headers", "body", "kind", "event")
+    rows = processed_rows(log, matcher, keep=("event_id", "received_at", "headers", "body"))
+    return enrich(rows).select("event_id", "received_at", "headers", "body", "kind", "event")
