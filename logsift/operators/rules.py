@@ -21,8 +21,10 @@ one of two row-local forms:
   compile to methods too big for the JIT, so beyond a few dozen values the
   automaton is the faster of the two.
 
-Above the automaton bound the load fails with a clear error rather than
-broadcast an unbounded table.
+Above the automaton bound the rules are not broadcast at all: a
+``DistributedRuleMatcher`` matches by joins (an n-gram candidate join for
+substrings, an equi-join for whole bodies), which costs shuffles but no
+memory that grows with the rule table.
 """
 
 from dataclasses import dataclass
@@ -102,7 +104,10 @@ class RuleMatcher:
         """Compile the active rules of ``rules`` (once per run).
 
         The size is checked with a distributed aggregate before any rule
-        reaches the driver, so an unexpectedly large table fails fast.
+        reaches the driver.  Rule tables above the broadcast bound (or with
+        ``strategy="distributed"``) stay distributed and are matched by joins
+        (see ``rules_distributed``); nothing is collected for them but the
+        names of field-less rules and the values shorter than a gram.
         """
         active = rules_for_sensor(rules, sensor) if sensor is not None else rules
         if name_contains is not None:
@@ -113,10 +118,11 @@ class RuleMatcher:
                 F.sum(sum((F.coalesce(F.size(F.col(f)), F.lit(0)) for f in RULE_FIELDS), F.lit(0))), F.lit(0)
             ).alias("n_values"),
         ).first()
-        if sizes["n_values"] > AUTOMATON_VALUE_LIMIT or sizes["n_rules"] > AUTOMATON_VALUE_LIMIT:
-            raise ValueError(
-                f"rule table too large to broadcast: {sizes['n_rules']} rules, {sizes['n_values']} values"
-            )
+        too_big = sizes["n_values"] > AUTOMATON_VALUE_LIMIT or sizes["n_rules"] > AUTOMATON_VALUE_LIMIT
+        if strategy == "distributed" or too_big:
+            from logsift.operators.rules_distributed import DistributedRuleMatcher
+
+            return DistributedRuleMatcher(active, mode)
         specs = []
         for row in active.select("rule", "priority", *RULE_FIELDS).toLocalIterator():
             fields = []

@@ -1,0 +1,142 @@
+"""Rule matching for watchlists too large to broadcast.
+
+The rule values stay a distributed table; events are matched by joins:
+
+* ``exact``: an equi-join of the body with the values;
+* ``contains``: an n-gram candidate join.  Each value of at least ``GRAM``
+  characters is anchored on its first ``GRAM`` characters; each body emits
+  its distinct ``GRAM``-grams; the join on the gram proposes (event, value)
+  candidates, which a ``contains`` test then verifies.  Values shorter than a
+  gram are few by nature and are tested directly (size-checked).
+
+A rule matches when every one of its present fields has a hit: the hits are
+joined with the (rule, field, value) table and counted per (event, rule),
+then compared with the rule's number of present fields.  Rules with no field
+match every body; their names are few and size-checked.
+
+Events are reduced to their distinct ``event_id`` (rows with equal ids are
+copies) before matching, and the results are joined back to every input row,
+so repeated deliveries keep their multiplicity.  Hot grams, values and
+bodies are handled by the joins' partial aggregation and by adaptive skew-join
+splitting; nothing is broadcast that grows with the rule table.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logsift.functions.rows import keep_where
+from logsift.schemas import RULE_FIELDS
+
+GRAM = 4
+SHORT_VALUE_LIMIT = 100_000
+CATCH_ALL_LIMIT = 100_000
+
+
+class DistributedRuleMatcher:
+    """Matcher over a distributed table of active rules."""
+
+    strategy = "distributed"
+
+    def __init__(self, active: DataFrame, mode: str = "contains"):
+        self.mode = mode
+        self.active = active
+        present = [F.when(F.col(f).isNotNull(), F.lit(1)).otherwise(F.lit(0)) for f in RULE_FIELDS]
+        n_fields = sum(present[1:], present[0])
+        lists = F.array(*[F.struct(F.lit(i).alias("field"), F.col(f).alias("vals")) for i, f in enumerate(RULE_FIELDS)])
+        # (rule, priority, n_fields, field, value) for every non-NULL value.
+        self.values = (
+            active.select("rule", "priority", n_fields.alias("n_fields"), F.explode(lists).alias("fv"))
+            .select("rule", "priority", "n_fields", F.col("fv.field").alias("field"), F.explode("fv.vals").alias("value"))
+            .where(F.col("value").isNotNull())
+            .dropDuplicates(["rule", "field", "value"])
+        )
+        catch_all = active.where(n_fields == 0).select("rule", "priority")
+        if catch_all.count() > CATCH_ALL_LIMIT:
+            raise ValueError(f"more than {CATCH_ALL_LIMIT} rules without watch fields")
+        # Rules without fields, in (priority, name) order.
+        self.catch_all = [r["rule"] for r in catch_all.orderBy("priority", "rule").collect()]
+        self.catch_all_first = (
+            catch_all.orderBy("priority", "rule").first() if self.catch_all else None
+        )
+        self.short = []
+        if mode == "contains":
+            short = self.values.where(F.length("value") < GRAM).select("value").distinct()
+            if short.count() > SHORT_VALUE_LIMIT:
+                raise ValueError(f"more than {SHORT_VALUE_LIMIT} distinct values shorter than {GRAM} characters")
+            self.short = sorted(r["value"] for r in short.collect())
+
+    # -- hits: distinct (event_id, value) ---------------------------------------
+
+    def _events(self, df: DataFrame, body: str) -> DataFrame:
+        rows = df.select("event_id", F.col(body).alias("_b"))
+        return keep_where(rows, F.col("_b").isNotNull()).dropDuplicates(["event_id"])
+
+    def _hits(self, events: DataFrame) -> DataFrame:
+        values = self.values.select("value").distinct()
+        if self.mode == "exact":
+            return events.join(values, events["_b"] == values["value"]).select("event_id", "value")
+        body = F.col("_b")
+        grams = F.when(
+            F.length(body) >= GRAM,
+            F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(body) - GRAM + 1),
+                                         lambda i: F.substring(body, i, GRAM))),
+        ).otherwise(F.array().cast("array<string>"))
+        event_grams = events.select("event_id", F.explode(grams).alias("gram"))
+        anchors = values.where(F.length("value") >= GRAM).select("value", F.substring("value", 1, GRAM).alias("gram"))
+        candidates = event_grams.join(anchors, "gram").select("event_id", "value").distinct()
+        long_hits = (
+            candidates.join(events, "event_id")
+            .where(F.col("_b").contains(F.col("value")))
+            .select("event_id", "value")
+        )
+        if not self.short:
+            return long_hits
+        shorts = F.array(*[F.lit(v) for v in self.short])
+        short_hits = events.select(
+            "event_id", F.explode(F.filter(shorts, lambda v: body.contains(v))).alias("value")
+        )
+        return long_hits.unionByName(short_hits)
+
+    def _matched(self, events: DataFrame) -> DataFrame:
+        """Distinct (event_id, rule, priority) for rules with fields."""
+        return (
+            self._hits(events)
+            .join(self.values, "value")
+            .groupBy("event_id", "rule", "priority", "n_fields")
+            .agg(F.countDistinct("field").alias("hit_fields"))
+            .where(F.col("hit_fields") == F.col("n_fields"))
+            .select("event_id", "rule", "priority")
+        )
+
+    # -- DataFrame API ---------------------------------------------------------
+
+    def with_first(self, df: DataFrame, body: str = "body", out: str = "event") -> DataFrame:
+        """Add ``out``: the first matching rule by (priority, name), or NULL."""
+        firsts = (
+            self._matched(self._events(df, body))
+            .groupBy("event_id")
+            .agg(F.min(F.struct("priority", "rule")).alias("_first"))
+        )
+        joined = df.join(firsts, "event_id", "left")
+        best = F.col("_first")
+        if self.catch_all_first is not None:
+            fallback = F.struct(F.lit(self.catch_all_first["priority"]).alias("priority"),
+                                F.lit(self.catch_all_first["rule"]).alias("rule"))
+            best = F.when(best.isNull() | (fallback < best), fallback).otherwise(best)
+        named = F.when(F.col(body).isNotNull(), best["rule"])
+        return joined.withColumn(out, named).drop("_first").select(*df.columns, out)
+
+    def explode_matches(self, df: DataFrame, keep, body: str = "body", out: str = "rule") -> DataFrame:
+        """``keep`` columns plus ``out``, one row per matching rule and input row."""
+        rows = df.select(*dict.fromkeys(["event_id", *keep, body]))
+        matched = self._matched(self._events(rows, body)).select("event_id", F.col("rule").alias(out))
+        with_body = keep_where(rows, F.col(body).isNotNull())
+        pairs = with_body.join(matched, "event_id").select(*keep, out)
+        if not self.catch_all:
+            return pairs
+        everyone = with_body.select(
+            *keep, F.explode(F.array(*[F.lit(r) for r in self.catch_all])).alias(out)
+        )
+        return pairs.unionByName(everyone)
+
+

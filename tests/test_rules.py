@@ -35,7 +35,7 @@ def test_rule_semantics(spark):
         (6, SSH, "tie"),
         (7, SSH, None),
     ]
-    for strategy in ("inline", "automaton"):
+    for strategy in ("inline", "automaton", "distributed"):
         got = _first(spark, rules, rows, strategy=strategy)
         assert got == {1: "all-fields", 3: "two-fields", 5: "null-element", 6: "Zeta"}, strategy
 
@@ -43,7 +43,7 @@ def test_rule_semantics(spark):
 def test_catch_all_rule_and_exact_mode(spark):
     rules = [rule("catch-all", 9), rule("exact", 1, patterns=["heartbeat"])]
     rows = [(1, SSH, "heartbeat"), (2, SSH, "heartbeat ok"), (3, SSH, None)]
-    for strategy in ("inline", "automaton"):
+    for strategy in ("inline", "automaton", "distributed"):
         assert _first(spark, rules, rows, "exact", strategy) == {1: "exact", 2: "catch-all"}
         assert _first(spark, rules, rows, "contains", strategy) == {1: "exact", 2: "exact"}
 
@@ -62,6 +62,10 @@ def test_strategies_agree_on_test_tables(spark, sf001):
         automaton = RuleMatcher.load(rules, mode=mode, strategy="automaton")
         assert spark_rows(processing.rule_pairs(log, inline)) == spark_rows(processing.rule_pairs(log, automaton))
         assert spark_rows(processing.tag_first_rule(log, inline)) == spark_rows(processing.tag_first_rule(log, automaton))
+        distributed = RuleMatcher.load(rules, mode=mode, strategy="distributed")
+        assert spark_rows(processing.process_events(log, distributed)) == spark_rows(
+            processing.process_events(log, automaton)
+        )
 
 
 def test_matching_laws(spark, sf001):
