@@ -50,15 +50,17 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a batch scan at least one partition per core of the cluster.
+    """Spread a heavily under-split batch scan over the cluster's cores.
 
     Per-event work here is CPU bound (regexes, rule tests).  A table stored
-    as a few large row groups scans as a few tasks; a round-robin
-    repartition then spreads it over all cores.  Inputs that already have
-    enough splits, as any large table does, are returned unchanged.
+    as a few large row groups scans as a few tasks, leaving most cores idle;
+    a round-robin repartition then spreads it over all of them.  Only scans
+    with fewer splits than a quarter of the cores are spread: anything larger
+    already keeps the cluster busy and is not worth a shuffle, and a large
+    table is returned unchanged.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if df.rdd.getNumPartitions() * 4 <= want:
         return df.repartition(want)
     return df
 
