@@ -112,3 +112,15 @@ def test_inline_plan_stays_in_the_jvm(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_automaton_plan_has_one_python_step_and_no_shuffle(spark, sf001):
+    from logsift.sources.tables import _read
+    from logsift.schemas import LOG_SCHEMA
+
+    log = _read(spark, sf001, "syslog_events", LOG_SCHEMA)
+    matcher = RuleMatcher.load(read_rules(spark, sf001))
+    assert matcher.strategy == "automaton"
+    plan = processing.process_events(log, matcher)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 1
+    assert "Exchange" not in plan
