@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.timestamps import parse_send_timestamp
-from logsift.schemas import COMMAND_TABLE_COLUMNS, LOGIN_TABLE_COLUMNS
 
 # Login-table mapping per kind: (message_type, keeps remote_ip, existing_user, lower-cased)
 LOGIN_MAPPING = {
@@ -36,9 +35,6 @@ WIN_SESSION_START = ("win_dc_login", "win_dc_login_ws", "win_ts_login")
 WIN_SESSION_END = ("win_ts_logoff",)
 WIN_FAILED_LOGIN = ("win_dc_failure", "win_dc_failure_ws", "win_ts_failure")
 
-LOGIN_COLUMNS = ("event_id",) + LOGIN_TABLE_COLUMNS
-COMMAND_COLUMNS = ("event_id",) + COMMAND_TABLE_COLUMNS
-
 
 def with_send_timestamp(auth: DataFrame) -> DataFrame:
     """Add ``send_timestamp`` parsed from the timestamp header text."""

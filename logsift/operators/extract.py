@@ -45,7 +45,6 @@ WINDOWS_KINDS = (
     "win_ts_logoff",
     "win_ts_failure",
 )
-ALL_KINDS = SSH_KINDS + ("ssh_command",) + WINDOWS_KINDS
 
 
 def _null() -> Column:

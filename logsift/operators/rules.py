@@ -147,10 +147,6 @@ class RuleMatcher:
             self.__dict__["_broadcast"] = held
         return held[1]
 
-    def subset(self, keep) -> "RuleMatcher":
-        """The rules whose name satisfies ``keep``, same mode and strategy."""
-        return RuleMatcher([s for s in self.specs if keep(s.rule)], self.mode, self.strategy)
-
     # -- inline expressions --------------------------------------------------
 
     def _value_test(self, body: Column, values) -> Column:
@@ -202,12 +198,6 @@ class RuleMatcher:
 
     # -- DataFrame API -------------------------------------------------------
 
-    def with_matches(self, df: DataFrame, body: str = "body", out: str = "matched") -> DataFrame:
-        """Add ``out``: array of all matching rule names, in rule order."""
-        if self.strategy == "inline":
-            return df.withColumn(out, self.all_expr(F.col(body)))
-        return _automaton_matches(df, self, body, out, first_only=False)
-
     def explode_matches(self, df: DataFrame, keep, body: str = "body", out: str = "rule") -> DataFrame:
         """``keep`` columns plus ``out``, one row per matching rule.
 

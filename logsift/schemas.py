@@ -67,6 +67,3 @@ COMMAND_TABLE_SCHEMA = T.StructType(
         for name in COMMAND_TABLE_COLUMNS
     ]
 )
-
-# Columns every extraction job adds to a log row.
-AUTH_FIELDS = ("usr", "ip", "workstation", "logon_id", "command")

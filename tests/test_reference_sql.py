@@ -71,6 +71,7 @@ WRITING = {
     "audit_stream_load": sql.LOGIN_TABLE_SQL,
     "probe_stream": sql.PROBE_STREAM_SQL,
     "console_sink": sql.CONSOLE_SINK_SQL,
+    "ingest_json_logs_stream": sql.INGEST_JSON_LOGS_SQL,
 }
 
 

@@ -124,3 +124,13 @@ def test_automaton_plan_has_one_python_step_and_no_shuffle(spark, sf001):
     plan = processing.process_events(log, matcher)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInPandas") == 1
     assert "Exchange" not in plan
+
+
+def test_rules_from_json_files(spark, sf001):
+    import tempfile
+
+    from logsift.sources.tables import read_rules_json
+
+    folder = tempfile.mkdtemp(prefix="rules-json-")
+    read_rules(spark, sf001).write.mode("overwrite").json(folder)
+    assert spark_rows(read_rules_json(spark, folder)) == spark_rows(read_rules(spark, sf001))
