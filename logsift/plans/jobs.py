@@ -8,7 +8,6 @@ wrote, read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.functions import patterns as P
