@@ -4,10 +4,13 @@ The rule values stay a distributed table; events are matched by joins:
 
 * ``exact``: an equi-join of the body with the values;
 * ``contains``: an n-gram candidate join.  Each value of at least ``GRAM``
-  characters is anchored on its first ``GRAM`` characters; each body emits
-  its distinct ``GRAM``-grams; the join on the gram proposes (event, value)
-  candidates, which a ``contains`` test then verifies.  Values shorter than a
-  gram are few by nature and are tested directly (size-checked).
+  characters is anchored on one of its ``GRAM``-grams, the one shared by the
+  fewest values (so thousands of addresses with a common prefix do not all
+  hang off one gram); each body emits its distinct ``GRAM``-grams; the join on
+  the gram proposes (event, value) candidates, which a ``contains`` test then
+  verifies.  A value that occurs in a body has all its grams there, so no
+  match is missed.  Values shorter than a gram are few by nature and are
+  tested directly (size-checked).
 
 A rule matches when every one of its present fields has a hit: the hits are
 joined with the (rule, field, value) table and counted per (event, rule),
@@ -59,7 +62,9 @@ class DistributedRuleMatcher:
             catch_all.orderBy("priority", "rule").first() if self.catch_all else None
         )
         self.short = []
+        self.anchors = None
         if mode == "contains":
+            self.anchors = _rarest_gram_anchors(self.values.select("value").distinct())
             short = self.values.where(F.length("value") < GRAM).select("value").distinct()
             if short.count() > SHORT_VALUE_LIMIT:
                 raise ValueError(f"more than {SHORT_VALUE_LIMIT} distinct values shorter than {GRAM} characters")
@@ -72,18 +77,13 @@ class DistributedRuleMatcher:
         return keep_where(rows, F.col("_b").isNotNull()).dropDuplicates(["event_id"])
 
     def _hits(self, events: DataFrame) -> DataFrame:
+        """Distinct (event_id, value) for values that match the event's body."""
         values = self.values.select("value").distinct()
         if self.mode == "exact":
             return events.join(values, events["_b"] == values["value"]).select("event_id", "value")
         body = F.col("_b")
-        grams = F.when(
-            F.length(body) >= GRAM,
-            F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(body) - GRAM + 1),
-                                         lambda i: F.substring(body, i, GRAM))),
-        ).otherwise(F.array().cast("array<string>"))
-        event_grams = events.select("event_id", F.explode(grams).alias("gram"))
-        anchors = values.where(F.length("value") >= GRAM).select("value", F.substring("value", 1, GRAM).alias("gram"))
-        candidates = event_grams.join(anchors, "gram").select("event_id", "value").distinct()
+        event_grams = events.select("event_id", F.explode(_grams(body)).alias("gram"))
+        candidates = event_grams.join(self.anchors, "gram").select("event_id", "value").distinct()
         long_hits = (
             candidates.join(events, "event_id")
             .where(F.col("_b").contains(F.col("value")))
@@ -140,3 +140,36 @@ class DistributedRuleMatcher:
         return pairs.unionByName(everyone)
 
 
+
+
+def _grams(text):
+    """Distinct ``GRAM``-grams of a string column (empty when shorter)."""
+    return F.when(
+        F.length(text) >= GRAM,
+        F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) - GRAM + 1),
+                                     lambda i: F.substring(text, i, GRAM))),
+    ).otherwise(F.array().cast("array<string>"))
+
+
+def _rarest_gram_anchors(values: DataFrame) -> DataFrame:
+    """(value, gram): each long value with its gram shared by fewest values.
+
+    Ties go to the earlier gram in code-point order.  The table is
+    checkpointed to the shared folder: it is computed once per run and then
+    joined with every batch of events.
+    """
+    from logsift.session import shared_dir
+
+    spark = values.sparkSession
+    grams = values.where(F.length("value") >= GRAM).select("value", F.explode(_grams(F.col("value"))).alias("gram"))
+    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    anchors = (
+        grams.join(freq, "gram")
+        .groupBy("value")
+        .agg(F.min(F.struct("n", "gram")).alias("best"))
+        .select("value", F.col("best.gram").alias("gram"))
+    )
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return anchors.checkpoint()
