@@ -53,14 +53,16 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a heavily under-split batch scan over the cluster's cores.
 
     Per-event work here is CPU bound (regexes, rule tests).  A table stored
-    as a few large row groups scans as a few tasks, leaving most cores idle;
-    a round-robin repartition then spreads it over all of them.  Only scans
-    with fewer splits than a quarter of the cores are spread: anything larger
-    already keeps the cluster busy and is not worth a shuffle, and a large
+    as a few large row groups scans as a few busy tasks, leaving most cores
+    idle; a round-robin repartition then spreads it over all of them.  Scans
+    with at most half as many splits as cores are spread.  (A split count
+    overstates the real parallelism: a file holding one row group is cut
+    into several splits of which only one reads rows.)  Anything larger
+    already keeps the cluster busy and is not worth a shuffle; a large
     table is returned unchanged.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= want:
+    if df.rdd.getNumPartitions() * 2 <= want:
         return df.repartition(want)
     return df
 

@@ -45,3 +45,12 @@ def test_rebalance_keeps_rows_in_n_partitions(spark, sf001):
     out = jobs.rebalance_events(spark, sf001)
     assert out.rdd.getNumPartitions() == 3
     assert spark_rows(out) == spark_rows(read_log(spark, sf001))
+
+
+def test_single_row_group_tables_are_spread(spark, sf001, odd):
+    from logsift.sources.tables import read_landing
+
+    cores = spark.sparkContext.defaultParallelism
+    for folder in (sf001, odd):
+        assert read_log(spark, folder).rdd.getNumPartitions() == cores
+        assert read_landing(spark, folder).rdd.getNumPartitions() == cores
