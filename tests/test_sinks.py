@@ -33,3 +33,18 @@ def test_audit_tables_in_an_embedded_database(spark, sf001):
     assert sorted(c.lower() for c in back.columns) == sorted(LOGIN_TABLE_COLUMNS)
     assert back.count() == logins.count()
     assert spark.read.jdbc(DERBY["url"], "run_commands", properties=props).count() == commands.count()
+
+
+def test_audit_stream_appends_to_an_embedded_database(spark, sf001):
+    from logsift.sources.tables import read_log_stream
+    from logsift.streaming import jobs as streams
+
+    jdbc = {"url": "jdbc:derby:memory:logsift_stream;create=true", "driver": DERBY["driver"]}
+    out = tempfile.mkdtemp(prefix="audit-jdbc-")
+    streams.start_audit_stream_load(read_log_stream(spark, sf001), out, trigger=None, jdbc=jdbc).awaitTermination()
+    auth = extract.auth_events(read_log(spark, sf001))
+    props = {"driver": DERBY["driver"]}
+    logins = spark.read.jdbc(jdbc["url"], "login_data", properties=props)
+    assert logins.count() == audit.login_rows(auth).count()
+    assert spark.read.jdbc(jdbc["url"], "run_commands", properties=props).count() == audit.run_commands(auth).count()
+    assert spark.read.parquet(f"{out}/timestamp_rejects").count() == audit.timestamp_rejects(auth).count()
