@@ -2,10 +2,10 @@
 
 Each ``start_*`` function starts a query and returns it.  The job's
 transformation is applied to each micro-batch inside ``foreachBatch``, so a
-stream runs exactly the batch code (stream equals batch by construction) and a
-micro-batch read as a few large splits can be spread over all cores first; ``trigger=None``
-processes what is available and stops (backfills, tests), the default is the
-400 ms micro-batch interval of the live job.  State lives under the given
+stream runs exactly the batch code (stream equals batch by construction), and
+a micro-batch read as a few large splits can be spread over all cores first.
+``trigger=None`` processes what is available and stops (backfills, tests);
+the default is the 400 ms micro-batch interval of the live job.  State lives under the given
 output folder: ``<out>/_checkpoint`` plus one folder per output table.
 Restarting with the same folder resumes from the checkpoint without lost or
 repeated rows.
