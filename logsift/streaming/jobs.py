@@ -38,9 +38,13 @@ def start_monitoring_stream(log_stream: DataFrame, rules: DataFrame, out: str, t
     """Alert lines of processed events that carry ``value``.
 
     Rules are compiled once, at start.  Each micro-batch's lines are written
-    to ``<out>/alerts`` and its first ``display`` lines are printed.
+    to ``<out>/alerts`` and its first ``display`` lines are printed.  The
+    number of events received in each micro-batch is reported as the
+    observed metric ``received`` of the query's progress, counted in the
+    same pass as the processing.
     """
     matcher = RuleMatcher.load(rules, mode="contains")
+    log_stream = log_stream.observe("received", F.count(F.lit(1)).alias("events"))
 
     def handle(raw, batch_id):
         lines = alert_lines(spread(raw), matcher, value)

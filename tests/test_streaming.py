@@ -149,3 +149,16 @@ def test_landing_files_read_with_line_numbers(spark):
     streams.start_json_ingest(read_landing_files_stream(spark, folder), out, trigger=None).awaitTermination()
     assert sorted(r["event_id"] for r in spark.read.parquet(f"{out}/log").collect()) == [1, 2, 4]
     assert spark.read.parquet(f"{out}/rejects").count() == 2
+
+
+def test_alert_stream_reports_events_per_batch(spark, sf001):
+    folder, parts = _split_log(spark, sf001, 3)
+    events = _stream_dir(folder)
+    for p in parts:
+        _publish(p, events)
+    stream = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(events)
+    query = streams.start_monitoring_stream(stream, read_rules(spark, sf001), f"{folder}/out", trigger=None, display=0)
+    query.awaitTermination()
+    received = sorted(p["observedMetrics"]["received"]["events"] for p in query.recentProgress
+                      if p.get("observedMetrics"))
+    assert received == sorted(spark.read.parquet(p).count() for p in parts)
