@@ -27,9 +27,12 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
 def _read_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger=None) -> DataFrame:
     """Stream the files of table ``name``.
 
-    A table stored as a single file is streamed from its folder with a file
-    name filter, since file streams watch folders.  New files that appear
-    later are picked up as new micro-batches.
+    New files that appear later are picked up as new micro-batches.  A table
+    stored as a single file is streamed from its folder with a file name
+    filter, since file streams watch folders; being one file, each of its
+    micro-batches would be a single busy task, so it is spread round-robin
+    over the cores (the streaming form of ``spread``).  A folder of files is
+    left as it is.
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schema)
@@ -37,7 +40,8 @@ def _read_stream(spark: SparkSession, data_dir: str, name: str, schema, max_file
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_file(spark, path):
         parent, base = posixpath.split(path)
-        return reader.option("pathGlobFilter", base).parquet(parent)
+        stream = reader.option("pathGlobFilter", base).parquet(parent)
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 

@@ -1,11 +1,11 @@
 """The streaming jobs.
 
 Each ``start_*`` function starts a query and returns it.  The job's
-transformation is applied to each micro-batch inside ``foreachBatch``, so a
-stream runs exactly the batch code (stream equals batch by construction), and
-a micro-batch read as a few large splits can be spread over all cores first.
-``trigger=None`` processes what is available and stops (backfills, tests);
-the default is the 400 ms micro-batch interval of the live job.  State lives under the given
+transformation is the batch code applied once to the streaming DataFrame, so
+a stream equals the batch job by construction and each micro-batch is planned
+on the JVM without rebuilding anything in Python.  ``trigger=None`` processes
+what is available and stops (backfills, tests); the default is the 400 ms
+micro-batch interval of the live job.  State lives under the given
 output folder: ``<out>/_checkpoint`` plus one folder per output table.
 Restarting with the same folder resumes from the checkpoint without lost or
 repeated rows.
@@ -22,7 +22,6 @@ from logsift.operators.processing import alert_lines, monitoring_probe, process_
 from logsift.operators.rules import RuleMatcher
 from logsift.plans.sinks import append_command_table, append_login_table
 from logsift.schemas import COMMAND_TABLE_COLUMNS, LOGIN_TABLE_COLUMNS
-from logsift.sources.tables import spread
 from logsift.streaming.runner import (
     DEFAULT_INTERVAL,
     persisted,
@@ -46,14 +45,17 @@ def start_monitoring_stream(log_stream: DataFrame, rules: DataFrame, out: str, t
     matcher = RuleMatcher.load(rules, mode="contains")
     log_stream = log_stream.observe("received", F.count(F.lit(1)).alias("events"))
 
-    def handle(raw, batch_id):
-        lines = alert_lines(spread(raw), matcher, value)
-        with persisted(lines):
-            write_batch(lines, f"{out}/alerts", batch_id)
-            if display:
-                show_first(lines.select("line"), display, f"-- alerts, batch {batch_id}")
+    lines = alert_lines(log_stream, matcher, value)
 
-    return start_foreach(log_stream, handle, f"{out}/_checkpoint", trigger, "monitoring_stream")
+    def handle(batch, batch_id):
+        if not display:
+            write_batch(batch, f"{out}/alerts", batch_id)
+            return
+        with persisted(batch):
+            write_batch(batch, f"{out}/alerts", batch_id)
+            show_first(batch.select("line"), display, f"-- alerts, batch {batch_id}")
+
+    return start_foreach(lines, handle, f"{out}/_checkpoint", trigger, "monitoring_stream")
 
 
 def start_audit_stream_load(log_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL, jdbc: dict | None = None):
@@ -67,9 +69,9 @@ def start_audit_stream_load(log_stream: DataFrame, out: str, trigger=DEFAULT_INT
     ``run_commands`` instead; a batch replayed after a failure is appended
     again, so database delivery is at least once.
     """
+    split = audit_split(auth_events(log_stream))
 
-    def handle(raw, batch_id):
-        batch = audit_split(auth_events(spread(raw)))
+    def handle(batch, batch_id):
         with persisted(batch):
             login = batch.where(F.col("target") == "login")
             command = batch.where(F.col("target") == "command")
@@ -82,7 +84,7 @@ def start_audit_stream_load(log_stream: DataFrame, out: str, trigger=DEFAULT_INT
             write_batch(batch.where(F.col("target") == "reject").select("event_id", "kind", "timestamp"),
                         f"{out}/timestamp_rejects", batch_id)
 
-    return start_foreach(log_stream, handle, f"{out}/_checkpoint", trigger, "audit_stream_load")
+    return start_foreach(split, handle, f"{out}/_checkpoint", trigger, "audit_stream_load")
 
 
 def start_probe_stream(log_stream: DataFrame, rules: DataFrame, out: str, trigger=DEFAULT_INTERVAL,
@@ -90,14 +92,17 @@ def start_probe_stream(log_stream: DataFrame, rules: DataFrame, out: str, trigge
     """Events matched by an active probe rule, written and shown per batch."""
     matcher = RuleMatcher.load(rules, mode="contains", name_contains=P.DEFAULT_PROBE_RULE)
 
-    def handle(raw, batch_id):
-        hits = monitoring_probe(spread(raw), matcher, hits_only=True)
-        with persisted(hits):
-            write_batch(hits, f"{out}/probe", batch_id)
-            if display:
-                show_first(hits, display, f"-- probe hits, batch {batch_id}")
+    hits = monitoring_probe(log_stream, matcher, hits_only=True)
 
-    return start_foreach(log_stream, handle, f"{out}/_checkpoint", trigger, "probe_stream")
+    def handle(batch, batch_id):
+        if not display:
+            write_batch(batch, f"{out}/probe", batch_id)
+            return
+        with persisted(batch):
+            write_batch(batch, f"{out}/probe", batch_id)
+            show_first(batch, display, f"-- probe hits, batch {batch_id}")
+
+    return start_foreach(hits, handle, f"{out}/_checkpoint", trigger, "probe_stream")
 
 
 def start_console_sink(rows_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL, rows: int = 10):
@@ -134,16 +139,16 @@ def start_log_copy(log_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL):
 
 def start_json_ingest(landing_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL):
     """Parse landed lines: valid rows to ``<out>/log``, the rest to quarantine."""
+    parsed = landing_parse(landing_stream)
 
-    def handle(raw, batch_id):
-        batch = landing_parse(spread(raw))
+    def handle(batch, batch_id):
         with persisted(batch):
             write_batch(batch.where(F.col("valid")).select("file_name", "line_no", "event_id", "headers", "body"),
                         f"{out}/log", batch_id)
             write_batch(batch.where(~F.col("valid")).select("file_name", "line_no", "line"),
                         f"{out}/rejects", batch_id)
 
-    return start_foreach(landing_stream, handle, f"{out}/_checkpoint", trigger, "ingest_json_logs")
+    return start_foreach(parsed, handle, f"{out}/_checkpoint", trigger, "ingest_json_logs")
 
 
 def processed_stream(log_stream: DataFrame, rules: DataFrame) -> DataFrame:
