@@ -66,8 +66,8 @@ def main(argv=None):
                   else read_landing_stream(spark, args.data))
         query = streams.start_json_ingest(source, args.out, args.interval)
     elif args.name == "console":
-        rows = streams.processed_stream(log(), read_rules(spark, args.data))
-        query = streams.start_console_sink(rows, args.out, args.interval)
+        rows, step = streams.processed_stream(log(), read_rules(spark, args.data))
+        query = streams.start_console_sink(rows, args.out, args.interval, step=step)
     else:
         query = streams.start_batch_event_count(log(), args.out, args.interval)
     query.awaitTermination()

@@ -357,8 +357,8 @@ def probe_stream(spark, data_dir):
 def console_sink(spark, data_dir):
     """Show processed events per micro-batch; return the rows given to the console."""
     out = run_folder(spark, "console_sink")
-    rows = streams.processed_stream(read_log_stream(spark, data_dir), read_rules(spark, data_dir))
-    streams.start_console_sink(rows, out, trigger=None).awaitTermination()
+    rows, step = streams.processed_stream(read_log_stream(spark, data_dir), read_rules(spark, data_dir))
+    streams.start_console_sink(rows, out, trigger=None, step=step).awaitTermination()
     schema = T.StructType(
         [T.StructField("event_id", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in processing.PROCESSED_COLUMNS[1:]]

@@ -32,8 +32,20 @@ from logsift.streaming.runner import (
 )
 
 
+def _staged(stream: DataFrame, transform, matcher):
+    """(DataFrame to stream, per-batch step) for a matcher-based job.
+
+    Row-local matchers are applied once to the streaming DataFrame.  The
+    distributed matcher joins events with their own matches, which a stream
+    cannot do, so it is applied to each micro-batch as a batch DataFrame.
+    """
+    if getattr(matcher, "strategy", None) == "distributed":
+        return stream, transform
+    return transform(stream), (lambda batch: batch)
+
+
 def start_monitoring_stream(log_stream: DataFrame, rules: DataFrame, out: str, trigger=DEFAULT_INTERVAL,
-                            value: str = P.DEFAULT_ALERT_VALUE, display: int = 10):
+                            value: str = P.DEFAULT_ALERT_VALUE, display: int = 10, strategy: str | None = None):
     """Alert lines of processed events that carry ``value``.
 
     Rules are compiled once, at start.  Each micro-batch's lines are written
@@ -42,12 +54,13 @@ def start_monitoring_stream(log_stream: DataFrame, rules: DataFrame, out: str, t
     observed metric ``received`` of the query's progress, counted in the
     same pass as the processing.
     """
-    matcher = RuleMatcher.load(rules, mode="contains")
+    matcher = RuleMatcher.load(rules, mode="contains", strategy=strategy)
     log_stream = log_stream.observe("received", F.count(F.lit(1)).alias("events"))
 
-    lines = alert_lines(log_stream, matcher, value)
+    lines, step = _staged(log_stream, lambda df: alert_lines(df, matcher, value), matcher)
 
     def handle(batch, batch_id):
+        batch = step(batch)
         if not display:
             write_batch(batch, f"{out}/alerts", batch_id)
             return
@@ -92,9 +105,10 @@ def start_probe_stream(log_stream: DataFrame, rules: DataFrame, out: str, trigge
     """Events matched by an active probe rule, written and shown per batch."""
     matcher = RuleMatcher.load(rules, mode="contains", name_contains=P.DEFAULT_PROBE_RULE)
 
-    hits = monitoring_probe(log_stream, matcher, hits_only=True)
+    hits, step = _staged(log_stream, lambda df: monitoring_probe(df, matcher, hits_only=True), matcher)
 
     def handle(batch, batch_id):
+        batch = step(batch)
         if not display:
             write_batch(batch, f"{out}/probe", batch_id)
             return
@@ -105,14 +119,17 @@ def start_probe_stream(log_stream: DataFrame, rules: DataFrame, out: str, trigge
     return start_foreach(hits, handle, f"{out}/_checkpoint", trigger, "probe_stream")
 
 
-def start_console_sink(rows_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL, rows: int = 10):
+def start_console_sink(rows_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL, rows: int = 10, step=None):
     """Show the first ``rows`` records of each micro-batch on the console.
 
     The records given to the console are also kept in ``<out>/shown_from`` so
-    a finite run can be checked.
+    a finite run can be checked.  ``step``, if given, is applied to each
+    micro-batch first.
     """
 
     def handle(batch, batch_id):
+        if step is not None:
+            batch = step(batch)
         with persisted(batch):
             write_batch(batch, f"{out}/shown_from", batch_id)
             show_first(batch, rows, f"-- batch {batch_id}")
@@ -151,9 +168,10 @@ def start_json_ingest(landing_stream: DataFrame, out: str, trigger=DEFAULT_INTER
     return start_foreach(parsed, handle, f"{out}/_checkpoint", trigger, "ingest_json_logs")
 
 
-def processed_stream(log_stream: DataFrame, rules: DataFrame) -> DataFrame:
-    """The process_events rows of a stream (for sinks such as the console)."""
-    return process_events(log_stream, RuleMatcher.load(rules, mode="contains"))
+def processed_stream(log_stream: DataFrame, rules: DataFrame, strategy: str | None = None):
+    """The process_events rows of a stream, as (stream, per-batch step)."""
+    matcher = RuleMatcher.load(rules, mode="contains", strategy=strategy)
+    return _staged(log_stream, lambda df: process_events(df, matcher), matcher)
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:

@@ -162,3 +162,16 @@ def test_alert_stream_reports_events_per_batch(spark, sf001):
     received = sorted(p["observedMetrics"]["received"]["events"] for p in query.recentProgress
                       if p.get("observedMetrics"))
     assert received == sorted(spark.read.parquet(p).count() for p in parts)
+
+
+def test_alert_stream_with_the_distributed_matcher(spark, sf001):
+    folder, parts = _split_log(spark, sf001, 2)
+    events = _stream_dir(folder)
+    for p in parts:
+        _publish(p, events)
+    rules = read_rules(spark, sf001)
+    stream = spark.readStream.schema(LOG_SCHEMA).parquet(events)
+    out = f"{folder}/out"
+    streams.start_monitoring_stream(stream, rules, out, trigger=None, display=0, strategy="distributed").awaitTermination()
+    want = processing.alert_lines(read_log(spark, sf001), RuleMatcher.load(rules))
+    assert spark_rows(spark.read.parquet(f"{out}/alerts").select("event_id", "line")) == spark_rows(want)
