@@ -57,6 +57,19 @@ def document_sets(docs: DataFrame) -> DataFrame:
     )
 
 
+def _seven(tokens: np.ndarray) -> bytes:
+    """Hashes below 2 ** 56 in seven bytes each."""
+    return np.ascontiguousarray(tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]).tobytes()
+
+
+def _tokens(column) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_joined``, for hashes of seven bytes."""
+    data, row = _joined(column, np.dtype("V7"))
+    wide = np.zeros((len(data), 8), np.uint8)
+    wide[:, :7] = data.view(np.uint8).reshape(-1, 7)
+    return wide.view("<u8").ravel(), row
+
+
 def _binary(*arrays: np.ndarray) -> list[bytes]:
     return [x.tobytes() for x in arrays]
 
@@ -64,7 +77,7 @@ def _binary(*arrays: np.ndarray) -> list[bytes]:
 def _joined(column, dtype) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of a column of packed arrays, and the row each one is from."""
     parts = [np.frombuffer(x.as_buffer(), dtype) if x.is_valid else np.zeros(0, dtype) for x in column]
-    return np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(x) for x in parts])
+    return np.concatenate([np.zeros(0, dtype), *parts]), np.repeat(np.arange(len(parts)), [len(x) for x in parts])
 
 
 def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
@@ -84,7 +97,7 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
                 sets = {set_key(x): x for x in shingle_sets(part) if len(x)}
                 if not sets:
                     continue
-                tokens = np.concatenate(list(sets.values()))
+                tokens = np.concatenate(list(sets.values())) & np.uint64((1 << 56) - 1)
                 refs = np.repeat(np.arange(len(sets), dtype=np.int16), [len(x) for x in sets.values()])
                 order = np.argsort(tokens, kind="stable")
                 tokens, refs = tokens[order], refs[order]
@@ -93,14 +106,14 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
                 shared = np.repeat(counts > 1, counts)
                 # A shingle of one set here carries the set; one of several sets carries their number, negative.
                 sent, notes = tokens[first], np.where(counts > 1, -counts, refs[first]).astype(np.int16)
-                cuts = np.searchsorted(sent, (np.arange(buckets + 1, dtype=object) * (1 << 64) // buckets)[1:-1].astype(np.uint64))
+                cuts = np.searchsorted(sent, (np.arange(buckets + 1, dtype=object) * (1 << 56) // buckets)[1:-1].astype(np.uint64))
                 rows = [
-                    (chunk, k, *_binary(t, r), None, False, None, None)
+                    (chunk, k, _seven(t), r.tobytes(), None, False, None, None)
                     for k, (t, r) in enumerate(zip(np.split(sent, cuts), np.split(notes, cuts)))
                 ]
                 sizes = np.array([len(x) for x in sets.values()], np.int32)
                 rows.append(
-                    (chunk, chunk % buckets, *_binary(tokens[shared], refs[shared]), None, True, b"".join(sets), sizes.tobytes())
+                    (chunk, chunk % buckets, _seven(tokens[shared]), refs[shared].tobytes(), None, True, b"".join(sets), sizes.tobytes())
                 )
                 chunk += 1
                 yield _batch(rows)
@@ -113,7 +126,7 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
     def count(table):
         head = table.filter(table["header"])
         table = table.filter(pc.invert(table["header"]))
-        tokens, row = _joined(table["tokens"], np.uint64)
+        tokens, row = _tokens(table["tokens"])
         notes, _ = _joined(table["refs"], np.int16)
         order = np.argsort(tokens, kind="stable")
         tokens, row, notes = tokens[order], row[order], notes[order]
@@ -124,9 +137,9 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
         tokens, row, notes, df = tokens[keep], row[keep], notes[keep], df[keep]
         order = np.argsort(row, kind="stable")
         cuts = np.searchsorted(row[order], np.arange(1, table.num_rows))
-        parts = [np.split(x[order], cuts) for x in (tokens, notes, df)]
+        parts = [np.split(x[order], cuts) for x in (tokens, notes, df.astype(np.int32))]
         chunks = table["chunk"].to_pylist()
-        rows = [(c, 0, *_binary(*x), False, None, None) for c, *x in zip(chunks, *parts) if len(x[0])]
+        rows = [(c, 0, _seven(t), *_binary(*x), False, None, None) for c, t, *x in zip(chunks, *parts) if len(t)]
         return pa.concat_tables([head, pa.Table.from_batches([_batch(rows)])]) if rows else head
 
     def gather(table):
@@ -134,8 +147,8 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
         kinds = [pa.binary(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
         head = table.filter(table["header"])
         table = table.filter(pc.invert(table["header"]))
-        tokens, notes, df = (_joined(table[c], k)[0] for c, k in (("tokens", np.uint64), ("refs", np.int16), ("counts", np.int64)))
-        own, refs = _joined(head["tokens"], np.uint64)[0], _joined(head["refs"], np.int16)[0]
+        tokens, notes, df = _tokens(table["tokens"])[0], _joined(table["refs"], np.int16)[0], _joined(table["counts"], np.int32)[0]
+        own, refs = _tokens(head["tokens"])[0], _joined(head["refs"], np.int16)[0]
         several = notes < 0
         order = np.argsort(tokens[several])
         own_df = df[several][order][np.searchsorted(tokens[several][order], own)]
@@ -206,19 +219,20 @@ class SizeOrderedIndex:
 
 
 def _links(percent: int):
-    """A function that finds all links within one group of sets."""
+    """A function that labels the sets of one group with the least set they reach by links within it."""
 
     def find(table):
         table = table.sort_by([("n", "ascending"), ("set_key", "ascending")])
-        keys = table["set_key"].to_pylist()
         sizes = table["n"].to_numpy().astype(np.int64)
         index = SizeOrderedIndex([np.frombuffer(x.as_buffer(), np.uint64) for x in table["tokens"]], sizes)
-        a, b = [], []
-        for i in range(len(keys)):
-            found = index.linked(i, percent).tolist()
-            a += [keys[i]] * len(found)
-            b += [keys[j] for j in found]
-        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+        labels = np.arange(len(sizes))
+        for i in range(len(sizes)):
+            found = np.unique(labels[np.append(index.linked(i, percent), i)])
+            if len(found) > 1:
+                labels[np.isin(labels, found)] = found[0]
+        moved = np.flatnonzero(labels != np.arange(len(sizes)))
+        keys = table["set_key"].combine_chunks()
+        return pa.table({"a": keys.take(pa.array(moved)), "b": keys.take(pa.array(labels[moved]))})
 
     return find
 
