@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from logsift.llm.filters import bit_filter
 from logsift.llm.graph import stored
-from logsift.llm.text import Slice, SpanHash, slices
+from logsift.llm.text import Slice, SpanHash, mix, slices
 
 RUN = 40
 BUCKET_BYTES = 4 << 20
@@ -111,7 +111,8 @@ def _stretches(part: Slice, length: int):
     moves = np.concatenate(([0], np.cumsum(np.concatenate(([0], place[1:] != place[:-1])))))
     last = np.append(first[1:], len(starts)) - 1
     again = moves[last + 1] > moves[first + 1] if len(first) else np.zeros(0, bool)
-    return least[first], starts[first], last - first + 1, owner[first], again
+    # Least hashes crowd at the low end of the range; mixed, they spread over filters and buckets.
+    return mix(least[first]), starts[first], last - first + 1, owner[first], again
 
 
 def _repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
