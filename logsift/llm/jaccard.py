@@ -94,7 +94,8 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch.column(0), BLOCK_BYTES):
-                sets = {set_key(x): x for x in shingle_sets(part) if len(x)}
+                texts = batch.column(0).slice(part.first, len(part))
+                sets = {set_key(x): x for piece in slices(texts) for x in shingle_sets(piece) if len(x)}
                 if not sets:
                     continue
                 tokens = np.concatenate(list(sets.values())) & np.uint64((1 << 56) - 1)

@@ -29,7 +29,7 @@ class BpeTokenizer:
     string, go through the merge rules together.
     """
 
-    def __init__(self, rank_file: str, max_pieces: int = 3_000_000):
+    def __init__(self, rank_file: str, max_pieces: int = 1_000_000):
         import tiktoken
 
         with open(rank_file, "rb") as lines:
