@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from logsift.llm.text import release_memory
 from logsift.llm.tokens import encoded
 
 WINDOWS_SCHEMA = (
@@ -17,7 +18,7 @@ WINDOWS_SCHEMA = (
     "doc_ids array<long>, starts array<long>"
 )
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 
 
 class CapacityTree:
@@ -89,6 +90,7 @@ def pack_windows(docs: DataFrame, rank_file: str, window: int = 2048, end_id: in
     """
 
     def pack(key, table):
+        release_memory()
         table = table.sort_by("doc_id")
         ids = [np.frombuffer(x.as_buffer(), "<i4") for x in table["ids"]]
         doc_ids = table["doc_id"].to_pylist()

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.graph import components, stored
-from logsift.llm.text import shingle_sets, slices
+from logsift.llm.text import release_memory, shingle_sets, slices
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 GROUP_SETS = 4096
 
 _COUNTS = "chunk long, bucket int, tokens binary, refs binary, counts binary, header boolean, keys binary, sizes binary"
@@ -88,7 +88,7 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
     set must share one of).
     """
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    buckets = max(1, size // (BLOCK_BYTES // 2))
+    buckets = max(1, size // BLOCK_BYTES)
 
     def pack(batches):
         chunk = TaskContext.get().partitionId() << 32
@@ -125,6 +125,7 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
 
     def count(table):
+        release_memory()
         head = table.filter(table["header"])
         table = table.filter(pc.invert(table["header"]))
         tokens, row = _tokens(table["tokens"])
@@ -144,6 +145,7 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
         return pa.concat_tables([head, pa.Table.from_batches([_batch(rows)])]) if rows else head
 
     def gather(table):
+        release_memory()
         names = ["set_key", "n", "tokens", "rare"]
         kinds = [pa.binary(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
         head = table.filter(table["header"])

@@ -12,13 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from logsift.llm.text import release_memory
 from logsift.llm.tokens import encoded
 
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
 
 class Bm25Index:
@@ -109,6 +110,7 @@ def pack_similar(docs: DataFrame, rank_file: str, window: int = 2048, end_id: in
     """
 
     def pack(key, table):
+        release_memory()
         table = table.sort_by("doc_id")
         ids = [np.frombuffer(x.as_buffer(), "<u4") for x in table["ids"]]
         rows = fill_windows(ids, window)

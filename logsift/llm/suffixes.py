@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from logsift.llm.filters import bit_filter
 from logsift.llm.graph import stored
-from logsift.llm.text import Slice, SpanHash, mix, slices
+from logsift.llm.text import Slice, SpanHash, mix, release_memory, slices
 
 RUN = 40
 BUCKET_BYTES = 4 << 20
@@ -200,6 +200,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 )
 
     def compare(table):
+        release_memory()
         ids: dict[bytes, int] = {}
         hashes, again, copies, uses = [], [], [], []
         for row in table.to_pylist():

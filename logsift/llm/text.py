@@ -5,6 +5,7 @@ functions here work on slices of that buffer with numpy, so that no Python
 statement runs per word.
 """
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SHINGLE = 5
 
 # White space of words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -28,6 +29,16 @@ _POWERS = np.ones(1, np.uint64)
 _INVERSES = np.ones(1, np.uint64)
 
 
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker that waits for its next task would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(0)
+
+
 @dataclass
 class Slice:
     """Texts ``first`` to ``first + len(offsets) - 1`` of a column, back to back in ``data``."""
@@ -67,6 +78,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES, rows: int = 1 << 15) -> Ite
         last = min(last, n, first + rows)
         yield Slice(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    release_memory()
 
 
 def words(part: Slice) -> Words:
