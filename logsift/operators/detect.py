@@ -11,8 +11,9 @@ def failed_login_bursts(login: DataFrame, window: str = DEFAULT_BURST_WINDOW,
                         min_attempts: int = DEFAULT_BURST_ATTEMPTS) -> DataFrame:
     """Hosts that received at least ``min_attempts`` failed logins in a window.
 
-    ``login`` has the login-table columns.  Failed logins are counted per
-    target host and fixed (tumbling) window of the send time, with the
+    ``login`` has the login-table columns and ``event_id``; an event delivered
+    twice is one attempt.  Failed logins are counted per target host and fixed
+    window of the send time, so a burst across a boundary can be missed, with the
     number of distinct source addresses and of distinct user names tried, so
     a brute force spread over many addresses still shows.  The attacked host
     can carry a large share of all rows: the count combines partially before
@@ -26,7 +27,7 @@ def failed_login_bursts(login: DataFrame, window: str = DEFAULT_BURST_WINDOW,
     return (
         failed.groupBy("host", F.window("send_timestamp", window).alias("w"))
         .agg(
-            F.count(F.lit(1)).cast("bigint").alias("attempts"),
+            F.countDistinct("event_id").cast("bigint").alias("attempts"),
             F.countDistinct("remote_ip").cast("bigint").alias("sources"),
             F.countDistinct("local_user").cast("bigint").alias("users"),
         )

@@ -29,6 +29,7 @@ memory that grows with the rule table.
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -257,22 +258,19 @@ def _compile_automaton(payload):
     return automaton, ids, postings, need, catch_all, empty_id
 
 
-def _match_one(text, index, names, first_only):
+def _match_one(text, index, names, first_only, contains):
     automaton, ids, postings, need, catch_all, empty_id = index
     if text is None:
         return None if first_only else []
-    if automaton is None and empty_id is None and not catch_all and not ids:
-        return None if first_only else []
     hits = set()
-    if automaton is not None:
-        for _, vid in automaton.iter(text):
-            hits.add(vid)
+    if not contains:
+        if text in ids:
+            hits.add(ids[text])
+    else:
+        if automaton is not None:
+            hits.update(vid for _, vid in automaton.iter(text))
         if empty_id is not None:
             hits.add(empty_id)
-    elif ids:
-        vid = ids.get(text)
-        if vid is not None:
-            hits.add(vid)
     found = {}
     for vid in hits:
         for ri, fi in postings[vid]:
@@ -284,6 +282,7 @@ def _match_one(text, index, names, first_only):
 
 
 def _automaton_matches(df: DataFrame, matcher: RuleMatcher, body: str, out: str, first_only: bool) -> DataFrame:
+    """Add the matches as a column; only ``body`` goes to Python and only the rule names come back."""
     from logsift.session import ship_package
 
     spark = df.sparkSession
@@ -291,15 +290,15 @@ def _automaton_matches(df: DataFrame, matcher: RuleMatcher, body: str, out: str,
     shared = matcher.broadcast(spark)
     key = (spark.sparkContext.applicationId, shared._jbroadcast.id())
     names = [s.rule for s in matcher.specs]
-    out_type = T.StringType() if first_only else T.ArrayType(T.StringType())
-    schema = T.StructType(df.schema.fields + [T.StructField(out, out_type)])
+    contains = matcher.mode == "contains"
+    kind, out_type = (pa.string(), "string") if first_only else (pa.list_(pa.string()), "array<string>")
 
-    def run(batches):
+    def match(bodies: pa.Array) -> pa.Array:
         index = _AUTOMATA.get(key)
         if index is None:
+            _AUTOMATA.clear()  # a worker keeps the index of one matcher only
             index = _AUTOMATA[key] = _compile_automaton(shared.value)
-        for pdf in batches:
-            pdf[out] = [_match_one(t, index, names, first_only) for t in pdf[body]]
-            yield pdf
+        return pa.array([_match_one(t, index, names, first_only, contains) for t in bodies.to_pylist()], kind)
 
-    return df.mapInPandas(run, schema)
+    # Marked nondeterministic so that no filter on the result runs it a second time.
+    return df.withColumn(out, F.arrow_udf(match, out_type).asNondeterministic()(F.col(body)))

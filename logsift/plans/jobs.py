@@ -15,7 +15,7 @@ from logsift.operators import audit, detect, envelope, extract, ingest, processi
 from logsift.operators.rules import RuleMatcher, rule_values as _rule_values, rules_for_sensor as _rules_for_sensor
 from logsift.plans import sinks
 from logsift.schemas import LOGIN_TABLE_SCHEMA
-from logsift.session import run_folder
+from logsift.session import run_folder, shared_dir
 from logsift.sources.tables import (
     read_landing,
     read_landing_stream,
@@ -293,11 +293,14 @@ def rebalance_events(spark, data_dir, n: int = 3):
 
 
 def processed_backfill(spark, data_dir):
-    """Rebuild the processed events table from the whole history; read it back."""
-    target = f"{run_folder(spark, 'processed_backfill')}/processed_events"
+    """Rebuild the processed events table from the whole history; read it back.
+
+    The table has one place below the shared folder, and each run replaces it.
+    """
+    target = f"{shared_dir(spark)}/logsift/processed_events"
     table = processing.processed_table(read_log(spark, data_dir), _matcher(spark, data_dir))
     sinks.write_processed_table(table, target)
-    return spark.read.parquet(target).select("event_id", "received_at", "headers", "body", "kind", "event")
+    return spark.read.schema(table.schema).parquet(target).select(table.columns)
 
 
 # -- landing ------------------------------------------------------------------------

@@ -298,11 +298,11 @@ FAILED_LOGIN_BURSTS_SQL = _with(
     AUTH_CTE,
     """
 SELECT host, window_start, window_start + INTERVAL 10 MINUTE AS window_end,
-  CAST(count(*) AS BIGINT) AS attempts, CAST(count(DISTINCT remote_ip) AS BIGINT) AS sources,
+  CAST(count(DISTINCT event_id) AS BIGINT) AS attempts, CAST(count(DISTINCT remote_ip) AS BIGINT) AS sources,
   CAST(count(DISTINCT local_user) AS BIGINT) AS users
 FROM (SELECT *, time_bucket(INTERVAL 10 MINUTE, send_timestamp) AS window_start FROM login
       WHERE message_type = 'failed login')
-GROUP BY host, window_start HAVING count(*) >= 10""",
+GROUP BY host, window_start HAVING count(DISTINCT event_id) >= 10""",
 )
 RUN_COMMANDS_SQL = _with(
     AUTH_CTE,

@@ -108,7 +108,7 @@ def test_inline_plan_stays_in_the_jvm(spark, sf001):
     from logsift.schemas import LOG_SCHEMA
 
     log = _read(spark, sf001, "syslog_events", LOG_SCHEMA)
-    df = processing.process_events(log, RuleMatcher.load(read_rules(spark, sf001)))
+    df = processing.process_events(log, RuleMatcher.load(read_rules(spark, sf001), strategy="inline"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
@@ -122,7 +122,7 @@ def test_automaton_plan_has_one_python_step_and_no_shuffle(spark, sf001):
     matcher = RuleMatcher.load(read_rules(spark, sf001))
     assert matcher.strategy == "automaton"
     plan = processing.process_events(log, matcher)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("MapInPandas") == 1
+    assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan
 
 
@@ -134,3 +134,25 @@ def test_rules_from_json_files(spark, sf001):
     folder = tempfile.mkdtemp(prefix="rules-json-")
     read_rules(spark, sf001).write.mode("overwrite").json(folder)
     assert spark_rows(read_rules_json(spark, folder)) == spark_rows(read_rules(spark, sf001))
+
+
+def test_empty_value_matches_alike_in_all_strategies(spark):
+    rules = rules_df(spark, [rule("any", patterns=[""])])
+    log = spark.createDataFrame([(1, "abc"), (2, ""), (3, None)], "event_id long, body string")
+    for mode, expected in (("contains", [1, 2]), ("exact", [2])):
+        for strategy in ("inline", "automaton"):
+            matcher = RuleMatcher.load(rules, mode=mode, strategy=strategy)
+            tagged = matcher.with_first(log, "body", "event").where("event is not null")
+            assert sorted(r.event_id for r in tagged.collect()) == expected, (mode, strategy)
+
+
+def test_tagging_leaves_other_columns_unchanged(spark):
+    rules = rules_df(spark, [rule("a", patterns=["x"])])
+    log = spark.sql("select 1L event_id, timestamp'2026-10-25 00:30:00Z' received_at, 'x' body")
+    before = log.selectExpr("unix_micros(received_at)").first()[0]
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Zurich")
+    try:
+        tagged = RuleMatcher.load(rules, strategy="automaton").with_first(log, "body", "event")
+        assert tagged.selectExpr("unix_micros(received_at)", "event").first() == (before, "a")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
