@@ -4,13 +4,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.session import shared_dir
+from logsift.session import run_folder
 
 
 def stored(df: DataFrame) -> DataFrame:
     """The rows, written once to the cluster's shared folder so that nothing before them runs again."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    path = run_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _forest(batches):
