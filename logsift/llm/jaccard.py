@@ -57,23 +57,44 @@ def document_sets(docs: DataFrame) -> DataFrame:
     )
 
 
-def _seven(tokens: np.ndarray) -> bytes:
-    """Hashes below 2 ** 56 in seven bytes each."""
-    return np.ascontiguousarray(tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]).tobytes()
+def _packed(tokens: np.ndarray) -> bytes:
+    """Ascending hashes below 2 ** 56 as the first one, then gaps of as few bytes as the widest needs."""
+    if not len(tokens):
+        return b""
+    gaps = np.diff(tokens)
+    width = (int(gaps.max(initial=1)).bit_length() + 7) // 8
+    head = int(tokens[0]) | width << 56
+    return head.to_bytes(8, "little") + gaps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    """The hashes that ``_packed`` wrote."""
+    if not len(data):
+        return np.zeros(0, np.uint64)
+    head = int(np.frombuffer(data, "<u8", 1)[0])
+    gaps = np.frombuffer(data, np.uint8, offset=8).reshape(-1, head >> 56)
+    wide = np.zeros((len(gaps) + 1, 8), np.uint8)
+    wide[1:, : head >> 56] = gaps
+    tokens = wide.view("<u8").ravel()
+    tokens[0] = head & ((1 << 56) - 1)
+    return np.cumsum(tokens, dtype=np.uint64)
 
 
 def _tokens(column) -> tuple[np.ndarray, np.ndarray]:
-    """As ``_joined``, for hashes of seven bytes."""
-    data, row = _joined(column, np.dtype("V7"))
-    wide = np.zeros((len(data), 8), np.uint8)
-    wide[:, :7] = data.view(np.uint8).reshape(-1, 7)
-    return wide.view("<u8").ravel(), row
+    """All hashes of a column of packed ones, and the row each one is from."""
+    parts = [_unpacked(x.as_buffer()) for x in column]
+    return np.concatenate([np.zeros(0, np.uint64), *parts]), np.repeat(np.arange(len(parts)), [len(x) for x in parts])
 
 
 def _binary(*arrays: np.ndarray) -> list[bytes]:
     return [x.tobytes() for x in arrays]
 
 
+def _rarity(counts: np.ndarray) -> np.ndarray:
+    """Counts on a logarithmic scale of one byte; it only serves to put rare shingles first."""
+    return np.round(8 * np.log2(counts)).clip(0, 255).astype(np.uint8)
+
+
 def _joined(column, dtype) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of a column of packed arrays, and the row each one is from."""
     parts = [np.frombuffer(x.as_buffer(), dtype) if x.is_valid else np.zeros(0, dtype) for x in column]
@@ -84,8 +105,8 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
     """The sets that may have a link, each once per block of documents.
 
     Returns ``set_key``, ``n`` (set size), ``tokens`` (its shingles that occur in
-    several sets, packed, rarest first) and ``rare`` (those of them that any linked
-    set must share one of).
+    several sets, packed) and ``rare`` (the rarest of them, of which any linked set
+    must share one).
     """
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     buckets = max(1, size // BLOCK_BYTES)
@@ -107,14 +128,15 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
                 shared = np.repeat(counts > 1, counts)
                 # A shingle of one set here carries the set; one of several sets carries their number, negative.
                 sent, notes = tokens[first], np.where(counts > 1, -counts, refs[first]).astype(np.int16)
-                cuts = np.searchsorted(sent, (np.arange(buckets + 1, dtype=object) * (1 << 56) // buckets)[1:-1].astype(np.uint64))
+                which = (sent >> np.uint64(24)) * np.uint64(buckets) >> np.uint64(32)
+                cuts = np.flatnonzero(np.diff(which)) + 1
                 rows = [
-                    (chunk, k, _seven(t), r.tobytes(), None, False, None, None)
-                    for k, (t, r) in enumerate(zip(np.split(sent, cuts), np.split(notes, cuts)))
+                    (chunk, k, _packed(t), r.tobytes(), None, False, None, None)
+                    for k, t, r in zip(which[np.append(0, cuts)].tolist(), np.split(sent, cuts), np.split(notes, cuts))
                 ]
                 sizes = np.array([len(x) for x in sets.values()], np.int32)
                 rows.append(
-                    (chunk, chunk % buckets, _seven(tokens[shared]), refs[shared].tobytes(), None, True, b"".join(sets), sizes.tobytes())
+                    (chunk, chunk % buckets, _packed(tokens[shared]), refs[shared].tobytes(), None, True, b"".join(sets), sizes.tobytes())
                 )
                 chunk += 1
                 yield _batch(rows)
@@ -139,9 +161,9 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
         tokens, row, notes, df = tokens[keep], row[keep], notes[keep], df[keep]
         order = np.argsort(row, kind="stable")
         cuts = np.searchsorted(row[order], np.arange(1, table.num_rows))
-        parts = [np.split(x[order], cuts) for x in (tokens, notes, df.astype(np.int32))]
+        parts = [np.split(x[order], cuts) for x in (tokens, notes, _rarity(df))]
         chunks = table["chunk"].to_pylist()
-        rows = [(c, 0, _seven(t), *_binary(*x), False, None, None) for c, t, *x in zip(chunks, *parts) if len(t)]
+        rows = [(c, 0, _packed(t), *_binary(*x), False, None, None) for c, t, *x in zip(chunks, *parts) if len(t)]
         return pa.concat_tables([head, pa.Table.from_batches([_batch(rows)])]) if rows else head
 
     def gather(table):
@@ -150,7 +172,7 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
         kinds = [pa.binary(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
         head = table.filter(table["header"])
         table = table.filter(pc.invert(table["header"]))
-        tokens, notes, df = _tokens(table["tokens"])[0], _joined(table["refs"], np.int16)[0], _joined(table["counts"], np.int32)[0]
+        tokens, notes, df = _tokens(table["tokens"])[0], _joined(table["refs"], np.int16)[0], _joined(table["counts"], np.uint8)[0]
         own, refs = _tokens(head["tokens"])[0], _joined(head["refs"], np.int16)[0]
         several = notes < 0
         order = np.argsort(tokens[several])
@@ -165,7 +187,7 @@ def repeated_shingles(docs: DataFrame, percent: int) -> DataFrame:
         rows = []
         for i in np.flatnonzero(spare >= 0).tolist():
             x = tokens[bounds[i] : bounds[i + 1]]
-            rows.append((keys[16 * i : 16 * i + 16], sizes[i], x.tobytes(), x[: spare[i] + 1].astype(np.int64)))
+            rows.append((keys[16 * i : 16 * i + 16], sizes[i], _packed(np.sort(x)), x[: spare[i] + 1].astype(np.int64)))
         return pa.table([pa.array(x, k) for x, k in zip(zip(*rows) if rows else [[]] * 4, kinds)], names)
 
     return (
@@ -227,7 +249,7 @@ def _links(percent: int):
     def find(table):
         table = table.sort_by([("n", "ascending"), ("set_key", "ascending")])
         sizes = table["n"].to_numpy().astype(np.int64)
-        index = SizeOrderedIndex([np.frombuffer(x.as_buffer(), np.uint64) for x in table["tokens"]], sizes)
+        index = SizeOrderedIndex([_unpacked(x.as_buffer()) for x in table["tokens"]], sizes)
         labels = np.arange(len(sizes))
         for i in range(len(sizes)):
             found = np.unique(labels[np.append(index.linked(i, percent), i)])
