@@ -59,11 +59,12 @@ def _by_kind(mapping_index: int):
     return out
 
 
-def login_rows(auth: DataFrame, kinds=tuple(LOGIN_MAPPING)) -> DataFrame:
+def login_rows(auth: DataFrame, kinds=tuple(LOGIN_MAPPING), extra=()) -> DataFrame:
     """Login-table rows (with event_id) for auth rows of the given kinds.
 
     Windows hosts and users are lower-cased (Unicode, locale independent);
-    SSH ones keep their case.  remote_ip is NULL for session ends.
+    SSH ones keep their case.  remote_ip is NULL for session ends.  ``extra``
+    names columns of ``auth`` to carry along.
     """
     rows = with_send_timestamp(auth.where(F.col("kind").isin(*kinds))).where(F.col("send_timestamp").isNotNull())
     lower = _by_kind(3)
@@ -76,6 +77,7 @@ def login_rows(auth: DataFrame, kinds=tuple(LOGIN_MAPPING)) -> DataFrame:
         F.when(lower, F.lower(F.col("usr"))).otherwise(F.col("usr")).alias("local_user"),
         F.when(_by_kind(1), F.col("ip")).alias("remote_ip"),
         _by_kind(2).alias("existing_user"),
+        *extra,
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from logsift.functions import patterns as P
-from logsift.operators import audit, detect, envelope, extract, ingest, processing
+from logsift.operators import audit, detect, envelope, extract, ingest, processing, sessions
 from logsift.operators.rules import RuleMatcher, rule_values as _rule_values, rules_for_sensor as _rules_for_sensor
 from logsift.plans import sinks
 from logsift.schemas import LOGIN_TABLE_SCHEMA
@@ -22,6 +22,7 @@ from logsift.sources.tables import (
     read_log,
     read_log_stream,
     read_rules,
+    read_session_log,
 )
 from logsift.streaming import jobs as streams
 
@@ -229,6 +230,22 @@ def failed_login_bursts(spark, data_dir):
     return detect.failed_login_bursts(login_data(spark, data_dir))
 
 
+def session_durations(spark, data_dir):
+    return sessions.session_durations(sessions.session_logins(read_session_log(spark, data_dir)))
+
+
+def failures_before_login(spark, data_dir):
+    return sessions.failures_before_login(sessions.session_logins(read_session_log(spark, data_dir)))
+
+
+def new_login_sources(spark, data_dir):
+    return sessions.new_login_sources(sessions.session_logins(read_session_log(spark, data_dir)))
+
+
+def host_silences(spark, data_dir):
+    return sessions.host_silences(read_log(spark, data_dir))
+
+
 def login_table_sink(spark, data_dir):
     """Append login rows to a (new) login table and read the table back."""
     target = f"{run_folder(spark, 'login_table')}/login_data"

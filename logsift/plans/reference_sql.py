@@ -304,6 +304,39 @@ FROM (SELECT *, time_bucket(INTERVAL 10 MINUTE, send_timestamp) AS window_start
       WHERE message_type = 'failed login')
 GROUP BY host, window_start HAVING count(DISTINCT event_id) >= 10""",
 )
+# One login row per event of the session log.
+SESSION_LOGIN_CTE = AUTH_CTE.replace("FROM syslog_events", "FROM session_log") + """,
+one AS (SELECT * FROM login QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY message_type) = 1),
+starts AS (SELECT *, lag((send_timestamp, event_id)) OVER (PARTITION BY host, local_user ORDER BY send_timestamp, event_id) AS earlier
+           FROM one WHERE message_type = 'session start')"""
+FAILURES_BEFORE_LOGIN_SQL = _with(
+    SESSION_LOGIN_CTE,
+    """
+SELECT s.event_id, s.host, s.local_user, s.remote_ip, s.send_timestamp, count(*) AS failures,
+  count(DISTINCT f.remote_ip) AS sources, coalesce(bool_or(f.remote_ip = s.remote_ip), false) AS same_source
+FROM starts s JOIN one f ON f.message_type = 'failed login'
+  AND f.host IS NOT DISTINCT FROM s.host AND f.local_user IS NOT DISTINCT FROM s.local_user
+  AND (f.send_timestamp, f.event_id) < (s.send_timestamp, s.event_id)
+  AND (s.earlier IS NULL OR (f.send_timestamp, f.event_id) > s.earlier)
+GROUP BY ALL""",
+)
+NEW_LOGIN_SOURCES_SQL = _with(
+    SESSION_LOGIN_CTE,
+    """
+SELECT event_id, host, local_user, remote_ip, send_timestamp,
+  row_number() OVER (PARTITION BY local_user ORDER BY send_timestamp, event_id) - 1 AS known_sources
+FROM (SELECT * FROM starts WHERE remote_ip IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY local_user, remote_ip ORDER BY send_timestamp, event_id) = 1)
+QUALIFY known_sources > 0""",
+)
+HOST_SILENCES_SQL = """
+WITH one AS (SELECT DISTINCT event_id, lower(headers['host']) AS host, epoch_us(received_at) AS seen
+             FROM syslog_events WHERE headers['host'] <> ''),
+gaps AS (SELECT *, lag(seen) OVER (PARTITION BY host ORDER BY seen) AS since FROM one)
+SELECT host, count(*) AS events, make_timestamp(min(seen)) AS first_seen, make_timestamp(max(seen)) AS last_seen,
+  make_timestamp(-(max((seen - since, -since)) FILTER (since IS NOT NULL))[2]) AS gap_start, max(seen - since) // 1000000 AS gap_seconds,
+  ((SELECT epoch_us(max(received_at)) FROM syslog_events) - max(seen)) // 1000000 AS quiet_seconds
+FROM gaps GROUP BY host"""
 RUN_COMMANDS_SQL = _with(
     AUTH_CTE,
     """

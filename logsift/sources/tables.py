@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logsift.schemas import LANDING_SCHEMA, LOG_SCHEMA, RULE_SCHEMA
 
 LOG_TABLE = "syslog_events"
+SESSION_TABLE = "session_log"
 RULE_TABLE = "watch_rules"
 LANDING_TABLE = "log_landing"
 
@@ -76,6 +77,11 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(_read(spark, data_dir, LOG_TABLE, LOG_SCHEMA))
 
 
+def read_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of whole login sessions, in the form of the raw event table."""
+    return spread(_read(spark, data_dir, SESSION_TABLE, LOG_SCHEMA))
+
+
 def read_log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger=None) -> DataFrame:
     """The raw event table as a stream of files, same schema as ``read_log``."""
     return _read_stream(spark, data_dir, LOG_TABLE, LOG_SCHEMA, max_files_per_trigger)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("syslog_events", "watch_rules", "log_landing")
+TABLES = ("syslog_events", "watch_rules", "log_landing", "session_log")
 
 
 def norm(value):

@@ -42,6 +42,9 @@ CASES = {
     "login_data": sql.LOGIN_DATA_SQL,
     "run_commands": sql.RUN_COMMANDS_SQL,
     "failed_login_bursts": sql.FAILED_LOGIN_BURSTS_SQL,
+    "failures_before_login": sql.FAILURES_BEFORE_LOGIN_SQL,
+    "new_login_sources": sql.NEW_LOGIN_SOURCES_SQL,
+    "host_silences": sql.HOST_SILENCES_SQL,
     "timestamp_rejects": sql.TIMESTAMP_REJECTS_SQL,
     "rule_table": sql.RULE_TABLE_SQL,
     "rules_for_sensor": sql.RULES_FOR_SENSOR_SQL,
