@@ -14,7 +14,7 @@ from logsift.functions import patterns as P
 from logsift.operators import audit, detect, envelope, extract, ingest, processing, sessions
 from logsift.operators.rules import RuleMatcher, rule_values as _rule_values, rules_for_sensor as _rules_for_sensor
 from logsift.plans import sinks
-from logsift.schemas import LOGIN_TABLE_SCHEMA
+from logsift.schemas import LOG_SCHEMA, LOGIN_TABLE_SCHEMA
 from logsift.session import run_folder, shared_dir
 from logsift.sources.tables import (
     read_landing,
@@ -57,7 +57,7 @@ def log_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw event table through a checkpointed sink; return it."""
     out = run_folder(spark, "log_stream_source")
     streams.start_log_copy(read_log_stream(spark, data_dir), out, trigger=None).awaitTermination()
-    return spark.read.parquet(f"{out}/log").select("event_id", "received_at", "headers", "body")
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{out}/log").select("event_id", "received_at", "headers", "body")
 
 
 def rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
