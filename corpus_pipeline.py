@@ -23,10 +23,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates, and rows without an id."""
-    found = similar_components(docs)
-    dropped = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the least id if any has one.
+
+    Ids may be null or repeat, so rows are told apart by their place in the files that hold them.
+    """
+    rows = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
+    found = similar_components(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from logsift.llm import binpack, compression, decontaminate, jaccard, language, licenses, line_quality, packing, suffixes
 from logsift.llm.text import slices
 from logsift.llm.token_counts import TokenLedger, count_changes, deletes, inserts, revisions
@@ -139,6 +140,18 @@ def test_repeated_strings_equal_those_of_all_positions(docs, rows):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == expected
 
 
+def test_one_row_of_repeated_documents_stays_in_the_corpus(spark, tmp_path):
+    rng = random.Random(8)
+    a, b, c, d, e = (_prose(rng, 60) for _ in range(5))
+    # Made-up deliveries: a row sent twice, copies without an id, and two texts under one id of which one has a copy.
+    rows = [(1, a), (1, a), (None, b), (None, b), (3, c), (3, d), (2, d), (None, e), (5, e), (None, None)]
+    spark.createDataFrame([(i, t, "en", "s") for i, t in rows], SCHEMA).selectExpr("*", "length(text) n_chars").write.parquet(f"{tmp_path}/in")
+    docs = corpus_pipeline.keep_one_of_similar(spark, spark.read.parquet(f"{tmp_path}/in"), "")
+    docs.write.parquet(f"{tmp_path}/out")
+    left = corpus_pipeline.cut_repeated_strings(spark, spark.read.parquet(f"{tmp_path}/out"), "").collect()
+    assert Counter((r.doc_id, r.text) for r in left if r.text) == Counter([(1, a), (None, b), (3, c), (2, d), (5, e)])
+
+
 def test_suffixes_come_in_order():
     rng = random.Random(2)
     for _ in range(200):
