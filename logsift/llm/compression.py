@@ -19,8 +19,16 @@ RULES_SCHEMA = (
 
 CHUNK_BYTES = 4096
 
-# Bytes up to which a band holds, and the least and greatest ratio of raw to compressed size.
-BANDS = ((256, 0.0, 2.5), (1024, 1.05, 2.8), (4096, 1.2, 3.2), (float("inf"), 1.3, 4.0))
+# The least ratio of raw to compressed size by bytes of text, a little below that of any good labelled document;
+# between these sizes it follows the logarithm of the size.  Shorter texts compress no better than noise.
+LEAST_RATIOS = {108: 0.93, 128: 0.97, 256: 1.19, 512: 1.36, 1024: 1.56, 2048: 1.75, 4096: 1.94, 8192: 2.05, 16384: 2.15}
+_LOG_SIZES, _LEAST = np.log2(list(LEAST_RATIOS)), list(LEAST_RATIOS.values())
+
+# Bytes up to which a greatest ratio holds.
+GREATEST_RATIOS = ((256, 2.5), (1024, 2.8), (4096, 3.2), (float("inf"), 4.0))
+
+# One part in this many of a text may lie in chunks outside of their band.
+BAD_PART = 10
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -28,8 +36,8 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 
 def within_band(size: int, ratio: float) -> bool:
     """Whether natural text of ``size`` bytes may compress by ``ratio``."""
-    low, high = next((low, high) for most, low, high in BANDS if size <= most)
-    return low <= ratio <= high
+    high = next(high for most, high in GREATEST_RATIOS if size <= most)
+    return ratio <= high and ratio >= np.interp(np.log2(size), _LOG_SIZES, _LEAST, left=0)
 
 
 def _counts(part: Slice) -> dict[str, np.ndarray]:
@@ -77,7 +85,7 @@ def _ratios(part: Slice, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
             chunks = [(y - x, (y - x) / len(compress(data[x:y]))) for x, y in zip(cuts, cuts[1:])]
             worst[i] = max((r for _, r in chunks), key=lambda r: abs(np.log(r / 2)))
             bad = sum(size for size, r in chunks if not within_band(size, r))
-            good[i] &= 2 * bad <= b - a
+            good[i] &= BAD_PART * bad <= b - a
     return whole, worst, good
 
 
@@ -86,7 +94,7 @@ def compression_rules(docs: DataFrame, level: int = 3) -> DataFrame:
 
     ``base_failed``: fewer than 10 words, or over a fifth of the words lie in
     five-word runs that the text has twice or more.  ``kept`` needs in addition
-    that the whole text, and the chunks that make up at least half of it,
+    that the whole text, and the chunks that make up at least nine tenths of it,
     compress within the band for their size.  A null or empty text has counts of
     0 and isn't kept.  Rows with equal or null ids are judged one by one.
     """

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on small documents made up for the tests."""
 
+import base64
 import os
 import random
 import re
@@ -8,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -186,6 +188,25 @@ def test_counts_of_the_text_rules(docs, rows):
     assert found == expected
 
 
+def test_noise_is_rejected_and_prose_kept():
+    # Noise made up for the test: random bytes as base64 and hex, and random letters.
+    rng = random.Random(4)
+    sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = pq.read_table(f"{sample}/documents.parquet").join(pq.read_table(f"{sample}/labels.parquet"), "doc_id", join_type="inner")
+    prose = [t for t, q in zip(table["text"].to_pylist(), table["quality"].to_pylist()) if t and q == 1]
+    noise = [base64.b64encode(rng.randbytes(n)).decode()[:n] for n in (200, 1000, 4096, 20000)]
+    noise += [rng.randbytes(n).hex() for n in (2500, 10000)]
+    noise += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in (3000, 20000)]
+    long = "\n".join(prose)[:134000]
+    noise.append(long + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=120000)))
+
+    def good(texts):
+        return [x for part in slices(pa.array(texts)) for x in compression._ratios(part, 3)[2].tolist()]
+
+    assert not any(good(noise))
+    assert all(good([*prose, long]))
+
+
 def test_notices_are_found_with_a_changed_word(spark):
     texts = ["Intro.\nReleased under the MIT License.\nEnd", "This work is now licensed under the GNU General Public License, version 3.", "The MIT campus", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
