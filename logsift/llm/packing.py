@@ -1,7 +1,7 @@
 """Packs documents into training windows together with lexically similar ones.
 
-Documents are dealt into shards, each with a BM25 index of its own over token
-ids.  A window starts with a seed document; the index returns the most similar
+Documents are dealt into shards by content, each with a BM25 index of its own over
+token ids.  A window starts with a seed document; the index returns the most similar
 documents that no window has used yet, and they fill the window greedily.  The
 last one is cut where the window ends, and its rest is the next seed.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from logsift.llm.text import release_memory
 from logsift.llm.tokens import encoded
+from logsift.llm.topics import shard_tree
 
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -45,25 +46,32 @@ class Bm25Index:
         self.weights = (self.idf[term] * tf * (k1 + 1) / (tf + norm[owner]))[order].astype(np.float32)
         self.docs = owner[order]
         self.bounds = np.concatenate(([0], np.cumsum(df)))
-
-    def scores(self, doc: int, terms: int) -> np.ndarray:
-        """The score of every document for the ``terms`` most telling terms of ``doc``."""
+        # Terms of many documents have a full row of weights, which adds up faster than a list.
+        common = np.flatnonzero(df * 8 > len(docs))
+        self.row = np.full(len(df), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(docs)), np.float32)
+        for row, (a, b) in zip(self.rows, zip(self.bounds[common].tolist(), self.bounds[common + 1].tolist())):
+            row[self.docs[a:b]] = self.weights[a:b]
+
+    def scores(self, doc: int) -> np.ndarray:
+        """The score of every document for all terms of ``doc``."""
         own = self.terms[doc]
-        if len(own) > terms:
-            own = own[np.argpartition(self.idf[own], len(own) - terms)[-terms:]]
-        found = np.zeros(len(self.terms), np.float32)
-        for term in own.tolist():
-            a, b = self.bounds[term], self.bounds[term + 1]
-            found[self.docs[a:b]] += self.weights[a:b]
-        return found
+        own = own[self.idf[own] > 0]
+        row = self.row[own]
+        a, b = self.bounds[own[row < 0]], self.bounds[own[row < 0].astype(np.int64) + 1]
+        at = np.repeat(b - np.cumsum(b - a), b - a) + np.arange((b - a).sum())
+        found = np.bincount(self.docs[at], self.weights[at], len(self.terms)).astype(np.float32)
+        return found + self.rows[row[row >= 0]].sum(0)
 
 
-def fill_windows(docs: list[np.ndarray], window: int, terms: int = 12) -> list[tuple[int, int, int, int, int]]:
+def fill_windows(docs: list[np.ndarray], window: int) -> list[tuple[int, int, int, int, int]]:
     """Cut and order documents so that every window but the last is full.
 
     Returns (document, start, length, window number, offset in the window);
     every id of every document is in exactly one piece.  Where no unused
-    document shares a term with the seed, the next unused one follows.
+    document shares a term with the window's first one, those like the latest one
+    follow, and where there are none either, the next unused one.
     """
     pieces: list[tuple[int, int, int, int, int]] = []
     if not docs:
@@ -74,7 +82,7 @@ def fill_windows(docs: list[np.ndarray], window: int, terms: int = 12) -> list[t
     following = 0
     seed, start, number, offset = 0, 0, 0, 0
     unused[0] = 0
-    scores = None
+    scores, asked = None, -1
     while True:
         length = min(sizes[seed] - start, window - offset)
         if length:
@@ -85,9 +93,12 @@ def fill_windows(docs: list[np.ndarray], window: int, terms: int = 12) -> list[t
         if start < sizes[seed]:
             continue  # the rest of a cut document starts the next window
         if scores is None:
-            scores = index.scores(seed, terms)
+            scores, asked = index.scores(seed), seed
         scores *= unused
         best = int(scores.argmax())
+        if scores[best] <= 0 and asked != seed:
+            scores, asked = index.scores(seed) * unused, seed
+            best = int(scores.argmax())
         if scores[best] <= 0:
             while following < len(docs) and not unused[following]:
                 following += 1
@@ -128,4 +139,6 @@ def pack_similar(docs: DataFrame, rank_file: str, window: int = 2048, end_id: in
             }
         )
 
-    return encoded(docs, rank_file, SHARD_BYTES, end_id).groupBy("shard").applyInArrow(pack, PIECES_SCHEMA)
+    tree = shard_tree(docs, rank_file, SHARD_BYTES)
+    shard_of = docs.sparkSession.sparkContext.broadcast(tree) if tree else None
+    return encoded(docs, rank_file, SHARD_BYTES, end_id, shard_of).groupBy("shard").applyInArrow(pack, PIECES_SCHEMA)

@@ -120,13 +120,14 @@ def encode_column(texts: pa.Array, rank_file: str):
 ENCODED_SCHEMA = "shard long, doc_id long, ids binary"
 
 
-def encoded(docs: DataFrame, rank_file: str, shard_bytes: int, end_id: int | None = None) -> DataFrame:
+def encoded(docs: DataFrame, rank_file: str, shard_bytes: int, end_id: int | None = None, shard_of=None) -> DataFrame:
     """Token ids of every document, dealt evenly into shards of about ``shard_bytes`` of text.
 
     ``ids`` holds little-endian unsigned 32-bit numbers, with ``end_id`` behind
     the last one if it is given.  A null text counts as empty.  The shard follows
     from the document's id and its place in the input, so equal ids, null ids
-    and copies spread like all other rows.
+    and copies spread like all other rows.  A broadcast function ``shard_of`` of
+    token ids, offsets and random keys may choose the shards instead.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -142,11 +143,13 @@ def encoded(docs: DataFrame, rank_file: str, shard_bytes: int, end_id: int | Non
             place += len(keys)
             for first, ids, offsets in encode_column(batch.column(1), rank_file):
                 n = len(offsets) - 1
+                own = keys[first : first + n]
+                shard = shard_of.value(ids, offsets, own) if shard_of else (own % np.uint64(shards)).astype(np.int64)
                 ids = np.insert(ids, np.repeat(offsets[1:], len(end)), np.tile(end, n)).astype("<u4")
                 offsets = (offsets + np.arange(n + 1) * len(end)) * 4
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array((keys[first : first + n] % np.uint64(shards)).astype(np.int64)),
+                        pa.array(shard),
                         doc_ids.slice(first, n),
                         binary_array(ids, offsets),
                     ],

@@ -80,6 +80,34 @@ def test_similar_packing_places_every_id_once(docs, rows, rank_file):
     assert len({p.doc_id for p in pieces}) == len({r[0] for r in rows})
 
 
+def test_similar_documents_share_a_shard(spark, rank_file, monkeypatch):
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    topics = [["".join(rng.choices(letters, k=6)) for _ in range(40)] for _ in range(60)]
+    texts = [(k * 10 + i, " ".join(rng.choices(topics[k], k=80))) for k in range(60) for i in range(10)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(packing, "SHARD_BYTES", 1 << 14)
+    shards = {}
+    for p in packing.pack_similar(docs, rank_file, window=512).collect():
+        shards.setdefault(p.doc_id // 10, []).append(p.sequence_id >> 32)
+    assert len({x for own in shards.values() for x in own}) > 15
+    together = [Counter(x).most_common(1)[0][1] / len(x) for x in shards.values()]
+    assert np.mean(together) > 0.7
+
+
+def test_all_terms_of_a_seed_count_and_the_search_goes_on():
+    # Document 1 shares the 12 rarest ids with document 0, document 2 has 60 of its usual ones.
+    rare, usual = np.arange(12), np.arange(100, 160)
+    others = [np.concatenate((usual[k::4], np.arange(200 + 20 * k, 220 + 20 * k))) for k in range(4)]
+    docs = [np.concatenate((rare, usual)), np.concatenate((rare, np.arange(400, 460))), usual, *others]
+    assert packing.Bm25Index(docs).scores(0)[1:].argmax() == 1
+    wide = packing.Bm25Index(docs).scores(0)
+    assert wide[2] > 0 and (wide[3:] > 0).all()
+    # Nothing is like document 0; the one like document 1 comes next to it all the same.
+    docs = [np.array([1]), np.array([2, 3]), np.array([4, 5]), np.array([6, 7]), np.array([2, 3])]
+    assert [p[0] for p in packing.fill_windows(docs, 100)] == [0, 1, 4, 2, 3]
+
+
 def test_best_fit_windows_give_back_every_text(docs, rows, rank_file):
     decode = BpeTokenizer(rank_file).encoding.decode
     texts = {}
