@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.decontaminate import template
+from logsift.llm.notices import NOTICES, TELLING
 from logsift.llm.text import LOWER, Slice, SpanHash, slices, windows
 
 MATCHES_SCHEMA = "doc_id long, license string, coverage double, start long, stop long, matched_words int"
@@ -19,36 +20,6 @@ GRAM = 3
 WINNOW = 3  # every run of GRAM + WINNOW - 1 shared words has a fingerprint in common
 BAND = 8
 
-# Public notices by SPDX identifier.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    (
-        "Apache-2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
-        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-)
-
 
 def _words(part: Slice):
     """Word hashes without placeholders, starts, ends and text bounds."""
@@ -70,17 +41,24 @@ class NoticeIndex:
     def __init__(self, notices=NOTICES):
         self.names = [name for name, _ in notices]
         self.texts = []
+        self.telling = []
         found: dict[int, list[tuple[int, int]]] = {}
-        for number, (_, text) in enumerate(notices):
+        for number, (name, text) in enumerate(notices):
             part = next(slices(pa.array([text])))
             own = _words(part)[0]
             self.texts.append(own.tolist())
+            self.telling.append(set(_words(next(slices(pa.array([TELLING.get(name.split("-")[0], "")]))))[0].tolist()))
             grams = windows(own, GRAM)
             for at in winnow(grams).tolist():
                 found.setdefault(int(grams[at]), []).append((number, at))
         self.found = found
         self.keys = np.sort(np.array(list(found), np.uint64))
 
+    def same_variant(self, number: int, stretch: list[int]) -> bool:
+        """Whether a stretch has the words that tell the notice from other versions and variants, and no others of them."""
+        telling = self.telling[number]
+        return telling.intersection(stretch) == telling.intersection(self.texts[number])
+
     def holds(self, grams: np.ndarray) -> np.ndarray:
         return self.keys[np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)] == grams
 
@@ -112,6 +90,7 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, least_coverage: float = 0.8)
 
     ``coverage`` is the part of the notice's words that the document has in order;
     ``start`` and ``stop`` are byte offsets of the matched stretch in the text.
+    The words that tell versions and variants of a licence apart must be the same.
     Where notices overlap, the one with more matched words is reported.  A null or
     empty text has none; copies and rows with null ids are scanned one by one.
     """
@@ -137,7 +116,7 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, least_coverage: float = 0.8)
                         low = max(0, shift - BAND)
                         text = hashes[a + low : min(b, a + max(0, shift) + len(notice) + BAND)].tolist()
                         places = align(notice, text, shift - low)
-                        if len(places) >= least_coverage * len(notice):
+                        if len(places) >= least_coverage * len(notice) and index.same_variant(number, text[places[0] : places[-1] + 1]):
                             found.append((len(places), low + places[0], low + places[-1], number))
                     taken: list[tuple[int, int]] = []
                     for n, first, last, number in sorted(found, key=lambda x: (-x[0], -x[0] / len(index.texts[x[3]]), x[1:])):

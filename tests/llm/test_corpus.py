@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from logsift.llm import binpack, compression, decontaminate, jaccard, language, licenses, line_quality, packing, suffixes
+from logsift.llm import binpack, compression, decontaminate, jaccard, language, licenses, line_quality, notices, packing, suffixes
 from logsift.llm.text import slices
 from logsift.llm.token_counts import TokenLedger, count_changes, deletes, inserts, revisions
 from logsift.llm.tokens import BpeTokenizer
@@ -243,6 +243,32 @@ def test_notices_are_found_with_a_changed_word(spark):
     assert texts[0][found[0].start : found[0].stop] == "Released under the MIT License"
 
 
+def test_versions_and_variants_of_licences_are_told_apart(spark):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation, either version {} of the License, or any later version."
+    )
+    bsd = dict(notices.NOTICES)["BSD-2-Clause"].replace("met: Redis", "met:\n1. Redis").replace("disclaimer. Redis", "disclaimer.\n2. Redis")
+    named = [
+        ("GPL-2.0", gnu.format("General", 2)),
+        ("GPL-3.0", gnu.format("General", 3)),
+        ("LGPL-2.1", gnu.format("Lesser General", 2.1)),
+        ("LGPL-3.0", gnu.format("Lesser General", 3)),
+        ("AGPL-3.0", gnu.format("Affero General", 3)),
+        (None, gnu.format("General", 4)),
+        ("BSD-2-Clause", bsd),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+        *notices.NOTICES,
+    ]
+    docs = spark.createDataFrame([(i, f"Read me.\n{text}\nThe end.") for i, (_, text) in enumerate(named)], "doc_id long, text string")
+    found = {}
+    for r in licenses.scan_licenses(docs).collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert [found.get(i, [None]) for i in range(len(named))] == [[name] for name, _ in named]
+
+
 def test_line_model_and_languages_on_held_out_texts(spark):
     rng = random.Random(3)
     good = [_prose(rng, 60) for _ in range(60)]
