@@ -3,10 +3,10 @@
 A pair can only link if most shingles of either document occur elsewhere too.
 So shingles are first counted over all documents, in blocks of packed numbers;
 documents made of unique shingles drop out there.  An index over the rarest
-shingles of the others finds groups that may hold links.  Inside a group, index
-lists are in order of set size, so that a look-up skips the blocks of sets that
-are too small or too large, and the overlaps of a set are derived from those of
-the set before it, by the few shingles in which the two differ.
+shingles of the others finds groups that may hold links.  Inside a group, sets are
+in order of size, so that only those of a fitting size are compared, and the
+overlaps of a set are derived from those of the set before it, by the few shingles
+in which the two differ.
 """
 
 import numpy as np
@@ -236,7 +236,7 @@ class SizeOrderedIndex:
         return self.found
 
     def linked(self, i: int, percent: int) -> np.ndarray:
-        """The later sets that link with set ``i``; sets beyond the size limit are skipped as one block."""
+        """The later sets that link with set ``i``; counts of sets beyond the size limit are left out."""
         end = np.searchsorted(self.sizes, self.sizes[i] * 100 // percent, "right")
         shared = self.overlaps(i)[i + 1 : end]
         union = self.sizes[i] + self.sizes[i + 1 : end] - shared

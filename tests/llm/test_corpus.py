@@ -155,6 +155,16 @@ def test_similarity_components_equal_those_of_all_pairs(docs, rows, monkeypatch)
     assert Counter(map(tuple, jaccard.similar_components(docs).collect())) == expected
 
 
+def test_links_within_a_group_equal_those_of_all_pairs():
+    rng = np.random.default_rng(7)
+    sets = sorted((np.unique(rng.integers(0, 60, rng.integers(5, 90))).astype(np.uint64) for _ in range(80)), key=len)
+    sizes = np.array([len(x) for x in sets])
+    index = jaccard.SizeOrderedIndex(sets, sizes)
+    for i, x in enumerate(sets):
+        linked = [j for j in range(i + 1, 80) if 100 * len(np.intersect1d(x, sets[j])) >= 75 * len(np.union1d(x, sets[j]))]
+        assert index.linked(i, 75).tolist() == linked
+
+
 def test_repeated_strings_equal_those_of_all_positions(docs, rows):
     data = [(r[1] or "").encode() for r in rows]
     seen = Counter(x[i : i + 200] for x in data for i in range(len(x) - 199))
