@@ -14,6 +14,19 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_repeated(rows: DataFrame, found: DataFrame, key: str, times: str, total: int) -> DataFrame:
+    """Left join of ``rows`` with ``found``, where any key may hold most of the rows.
+
+    ``found`` has one row per key, and its column ``times`` tells how many rows have
+    it.  Keys of more than a thousandth of ``total``, the number of rows, are sent to
+    all tasks; there are less than a thousand.  Only the others are shuffled.
+    """
+    large = F.col(times) > total / 1000
+    heavy = F.broadcast(found.where(large).drop(times))
+    light = rows.join(heavy.select(key), key, "left_anti").join(found.where(~large).drop(times), key, "left")
+    return rows.join(heavy, key).unionByName(light)
+
+
 def _forest(batches):
     """Replace the links of a partition by one from each node to the least node it reaches."""
     parent: dict = {}

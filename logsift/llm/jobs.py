@@ -1,7 +1,8 @@
 """Jobs over the tables of a text corpus, each ``(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality) and ``benchmark`` (item_id, text) as Parquet.  The token vocabulary is
+quality), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label)
+as Parquet.  The token vocabulary is
 read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from logsift.llm.binpack import pack_windows
 from logsift.llm.compression import compression_rules
 from logsift.llm.decontaminate import find_leaks
+from logsift.llm.divergence import source_divergence
 from logsift.llm.jaccard import similar_components
 from logsift.llm.language import identify_languages, train_language_model
 from logsift.llm.licenses import scan_licenses
@@ -20,7 +22,9 @@ from logsift.llm.line_quality import score_quality, train_line_model
 from logsift.llm.packing import pack_similar
 from logsift.llm.suffixes import remove_repeats
 from logsift.llm.token_counts import TokenLedger, count_changes, inserts
-from logsift.session import run_folder
+from logsift.llm.vector_codes import encode_vectors, train_codebooks
+from logsift.llm.vector_links import link_vectors
+from logsift.session import run_folder, ship_package
 
 VOCABULARY = "byte_bpe_50k"
 
@@ -31,6 +35,8 @@ def rank_file() -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables; the tasks that work on it can import this package."""
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -98,3 +104,19 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc.doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", F.sha2("rest.kept", 256).alias("kept_sha256")
     )
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near duplicates among all vectors with the same label."""
+    return link_vectors(table(spark, data_dir, "embeddings"))
+
+
+def word_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the words of the sources of each language differ."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors compressed to eight bytes, with what that loses."""
+    vectors = table(spark, data_dir, "embeddings")
+    return encode_vectors(vectors, train_codebooks(vectors))
