@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from logsift.llm.graph import stored
 
 TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-HELD_TERMS = 200_000  # how many counts a task holds before it passes them on
+HELD_TERMS = 800_000  # how many counts a task holds before it passes them on
+HELD_ROWS = 400_000
 TERM_CHUNK = 4096
 SOURCE_BLOCK = 256
 
@@ -97,7 +98,7 @@ def _skybands(k: int):
         for batch in batches:
             held.append(batch)
             size += len(batch)
-            if size > 2 * HELD_TERMS:
+            if size > HELD_ROWS:
                 held = reduce(pa.Table.from_batches(held)).to_batches()
                 yield from held
                 held, size = [], 0
