@@ -2,7 +2,9 @@
 
 Equal strings of ``length`` bytes have the same least hash among the short runs of
 bytes in them.  So texts are cut into stretches by that hash, and only stretches
-whose hash occurs again are sent on.  Stretches with one hash meet in one place;
+whose hash occurs again are sent on.  A passage that very many texts share makes as
+many different stretches with one hash, as each goes on into the text around; these
+are cut finer, by the bytes in common, until few meet.  Stretches with one hash meet in one place;
 there a two-stage suffix sort puts equal strings side by side, and the common
 prefix of neighbours tells where a repeated string starts.
 """
@@ -13,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.llm.filters import bit_filter
+from logsift.llm.filters import BitFilter, bit_filter
 from logsift.llm.graph import stored
 from logsift.llm.text import Slice, SpanHash, mix, release_memory, slices
 
 RUN = 40
 BUCKET_BYTES = 4 << 20
+CROWD = 2000  # so many different stretches with one hash are cut finer
+FINE = 16  # string starts in a finer stretch
 
 
 def suffix_order(data: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
@@ -88,31 +92,63 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     return np.minimum(np.minimum(shared, depth), np.minimum(room, np.concatenate((room[:1], room[:-1]))))
 
 
-def _stretches(part: Slice, length: int):
-    """Runs of string starts with one least hash: hash, first start, number of starts, text, and if it recurs inside."""
-    runs = SpanHash(part.data).fixed(RUN)
-    width = length - RUN + 1
-    if len(runs) < width:
-        return tuple(np.zeros(0, k) for k in (np.uint64, int, int, int, bool))
-    least, place, covered = runs, np.arange(len(runs), dtype=np.int32), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        right = least[step:] < least[:-step]
-        place = np.where(right, place[step:], place[:-step])
-        least = np.where(right, least[step:], least[:-step])
-        covered += step
-    owner = np.repeat(np.arange(len(part)), np.diff(part.offsets))
-    inside = owner[: len(least)] == owner[length - 1 :][: len(least)]
-    starts = np.flatnonzero(inside)
-    least, place, owner = least[starts], place[starts], owner[starts]
-    new = np.ones(len(starts), bool)
-    new[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
-    first = np.flatnonzero(new)
-    moves = np.concatenate(([0], np.cumsum(np.concatenate(([0], place[1:] != place[:-1])))))
-    last = np.append(first[1:], len(starts)) - 1
-    again = moves[last + 1] > moves[first + 1] if len(first) else np.zeros(0, bool)
-    # Least hashes crowd at the low end of the range; mixed, they spread over filters and buckets.
-    return mix(least[first]), starts[first], last - first + 1, owner[first], again
+class _Stretches:
+    """Runs of string starts with one least hash.
+
+    For each run: its ``key``, the ``first`` start, the ``count`` of starts, the
+    ``owner`` (which text), and ``again``, whether the least hash recurs inside.
+    """
+
+    def __init__(self, part: Slice, length: int):
+        self.length, self.spans = length, SpanHash(part.data)
+        least, covered, width = self.spans.fixed(RUN), 1, length - RUN + 1
+        place = np.arange(len(least), dtype=np.int32)
+        if len(least) < width:
+            self.key, self.first, self.count, self.owner, self.again = (np.zeros(0, k) for k in (np.uint64, int, int, int, bool))
+            return
+        while covered < width:
+            step = min(covered, width - covered)
+            right = least[step:] < least[:-step]
+            place = np.where(right, place[step:], place[:-step])
+            least = np.where(right, least[step:], least[:-step])
+            covered += step
+        stops = np.maximum(part.offsets[1:] - length + 1, part.offsets[:-1])  # where the string starts of each text end
+        cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
+        cuts = np.unique(np.concatenate([cuts, part.offsets[:-1], stops]))
+        first, stop = cuts[:-1], cuts[1:]
+        owner = np.searchsorted(part.offsets, first, "right") - 1
+        inside = stop <= stops[owner]
+        self.first, self.count, self.owner = first[inside], (stop - first)[inside], owner[inside]
+        # Least hashes crowd at the low end of the range; mixed, they spread over filters and buckets.
+        self.key = mix(least[self.first])
+        self.again = place[self.first + self.count - 1] > place[self.first]
+        self.place = place
+
+    def whole(self, at: np.ndarray) -> np.ndarray:
+        """The hash of all bytes of each stretch."""
+        return self.spans(self.first[at], self.first[at] + self.count[at] + self.length - 1)
+
+    def refine(self, hot: np.ndarray) -> int:
+        """Cut the ``hot`` stretches finer, put them last and tell how many they became.
+
+        Starts are cut by how far they are from the place of the least hash.  The key
+        is then the hash of the bytes that all strings of a finer stretch share.
+        """
+        if not hot.any():
+            return 0
+        first, count = self.first[hot], self.count[hot]
+        begin = np.cumsum(count) - count
+        starts = np.repeat(first - begin, count) + np.arange(count.sum())
+        shared = self.place[starts] - (self.place[starts] - starts) // FINE * FINE
+        new = np.append(True, shared[1:] != shared[:-1])
+        new[begin] = True
+        at = np.flatnonzero(new)
+        self.key = np.append(self.key[~hot], self.spans(shared[at], shared[at] + self.length - FINE + 1))
+        self.first = np.append(self.first[~hot], starts[at])
+        self.count = np.append(self.count[~hot], np.diff(at, append=len(starts)))
+        self.owner = np.append(self.owner[~hot], np.repeat(self.owner[hot], count)[at])
+        self.again = np.append(self.again[~hot], np.zeros(len(at), bool))
+        return len(at)
 
 
 def _repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
@@ -130,6 +166,37 @@ def _repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     return [x[: len(x) - length + 1] for x in np.split(found, ends[:-1])]
 
 
+def _crowded(texts: DataFrame, frequent: DataFrame, length: int) -> tuple[BitFilter, DataFrame] | None:
+    """Which of the ``frequent`` hashes have more than ``CROWD`` different stretches, and the hashes of finer ones that recur."""
+    if frequent.isEmpty():
+        return None
+    wanted = bit_filter(frequent, bits=22)
+
+    def refine(batches):
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                found = _Stretches(part, length)
+                hot = wanted(found.key)
+                if not hot.any():
+                    continue
+                whole = np.unique(np.stack([found.key[hot], found.whole(hot)]), axis=1)
+                finer = found.refine(hot)
+                fine, n = np.unique(found.key[-finer:], return_counts=True)
+                columns = [pa.array(np.append(whole[0], fine).view(np.int64))]
+                columns.append(pa.array([*whole[1].view(np.int64).tolist(), *[None] * len(fine)], pa.int64()))
+                columns.append(pa.array(np.append(np.zeros(whole.shape[1], np.int64), n)))
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "whole", "n"])
+
+    refined = stored(texts.select("text").mapInArrow(refine, "hash long, whole long, n long"))
+    different = refined.where("whole is not null").select("hash", "whole").distinct().groupBy("hash").count()
+    found = stored(different.where(F.col("count") > CROWD).select("hash"))
+    if found.isEmpty():
+        return None
+    # What is in this filter is also in the one above, as they have one size, so all finer stretches sent were counted.
+    finer = refined.where("whole is null").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
+    return bit_filter(found, bits=22), finer.select("hash")
+
+
 _PACKED = "bucket int, hashes binary, sizes binary, data binary, notes binary, which binary, keys binary, starts binary"
 _SPANS = "text_key binary, start long, stop long"
 
@@ -147,26 +214,29 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     def hashes(batches):
         for batch in batches:
             for part in slices(batch.column(0)):
-                least, _, _, _, again = _stretches(part, length)
-                own, count = np.unique(np.concatenate([least, least[again]]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(count)], ["hash", "n"])
+                found = _Stretches(part, length)
+                own, n = np.unique(np.concatenate([found.key, found.key[found.again]]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     seen = texts.select("text").mapInArrow(hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    recurs = docs.sparkSession.sparkContext.broadcast(bit_filter(seen.where("n > 1").select("hash")))
+    seen = stored(seen.where("n > 1"))
+    found = _crowded(texts, seen.where(F.col("n") > CROWD).select("hash"), length)
+    crowded, finer = found or (None, seen.select("hash").limit(0))
+    recurs = docs.sparkSession.sparkContext.broadcast(bit_filter(seen.select("hash").union(finer)))
 
     def send(batches):
         for batch in batches:
             keys = batch.column(0)
             for part in slices(batch.column(1)):
-                least, starts, counts, owner, again = _stretches(part, length)
-                at = np.flatnonzero(recurs.value(least))
+                found = _Stretches(part, length)
+                if crowded:
+                    found.refine(crowded(found.key))
+                at = np.flatnonzero(recurs.value(found.key))
                 if not len(at):
                     continue
-                least, starts, counts, owner, again = (x[at] for x in (least, starts, counts, owner, again))
-                ends = starts + counts + length - 1
-                _, first, which, copies = np.unique(
-                    SpanHash(part.data)(starts, ends), return_index=True, return_inverse=True, return_counts=True
-                )
+                least, starts, owner, again = (x[at] for x in (found.key, found.first, found.owner, found.again))
+                ends = starts + found.count[at] + length - 1
+                _, first, which, copies = np.unique(found.whole(at), return_index=True, return_inverse=True, return_counts=True)
                 notes = (again[first] + 2 * (copies > 1)).astype(np.uint8)
                 bucket = ((least[first] >> np.uint64(8)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")

@@ -165,7 +165,14 @@ def test_links_within_a_group_equal_those_of_all_pairs():
         assert index.linked(i, 75).tolist() == linked
 
 
-def test_repeated_strings_equal_those_of_all_positions(docs, rows):
+@pytest.mark.parametrize("crowd", [suffixes.CROWD, 6])
+def test_repeated_strings_equal_those_of_all_positions(spark, docs, rows, crowd, monkeypatch):
+    monkeypatch.setattr(suffixes, "CROWD", crowd)
+    if crowd == 6:  # many texts with one passage and few other words
+        rng = random.Random(9)
+        passage = _prose(rng, 40)
+        rows = rows + [(100 + i, f"{' '.join(rng.choices(WORDS, k=30))} {passage} {' '.join(rng.choices(WORDS, k=30))}", "en", "s") for i in range(60)]
+        docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     data = [(r[1] or "").encode() for r in rows]
     seen = Counter(x[i : i + 200] for x in data for i in range(len(x) - 199))
     expected = Counter()
