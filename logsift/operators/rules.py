@@ -6,25 +6,20 @@ at least one value that matches the decoded body: as a substring
 ignored, a rule with no fields matches every body, an empty list and a NULL
 element never match.  Values are literals, never patterns.
 
-Matching never shuffles events.  The active rule set is small next to the
-event stream, so it is compiled once on the driver, after a size check, into
-one of two row-local forms:
-
-* ``inline`` (small sets, up to ``INLINE_VALUE_LIMIT`` values and rules):
-  plain column expressions (``contains``/``=`` under ``CASE WHEN``), compiled
-  by whole-stage codegen and short-circuited, so the first rule that matches
-  stops the search;
-* ``automaton`` (up to ``AUTOMATON_VALUE_LIMIT`` values): an Aho-Corasick
-  automaton over all values, shipped once per executor as a broadcast and run
-  in ``mapInPandas`` over Arrow batches; its cost per event grows with the
-  body length, not with the number of rules or values.  Large CASE chains
-  compile to methods too big for the JIT, so beyond a few dozen values the
-  automaton is the faster of the two.
-
-Above the automaton bound the rules are not broadcast at all: a
-``DistributedRuleMatcher`` matches by joins (an n-gram candidate join for
-substrings, an equi-join for whole bodies), which costs shuffles but no
-memory that grows with the rule table.
+Substrings are matched without a shuffle where the active rules are small enough to
+be compiled once on the driver, after a size check, into one of two row-local forms:
+
+* ``inline`` (up to ``INLINE_VALUE_LIMIT`` values and rules): plain column
+  expressions under ``CASE WHEN``, compiled by whole-stage codegen, so the first rule
+  that matches stops the search;
+* ``automaton`` (up to ``AUTOMATON_CHARACTERS`` in all values): an Aho-Corasick
+  automaton over all values, sent once to each executor and run over Arrow batches;
+  its cost per event grows with the body length, not with the number of rules.  Large
+  CASE chains compile to methods too big for the JIT, so beyond a few dozen values
+  the automaton is the faster of the two.
+
+Larger watchlists stay distributed, and whole bodies are always matched by a join;
+see ``rules_joined``.  All forms give the same rows.
 """
 
 from dataclasses import dataclass
@@ -35,11 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.functions.patterns import DEFAULT_SENSOR
+from logsift.operators.rules_joined import DistributedRuleMatcher, ExactRuleMatcher
 from logsift.schemas import RULE_FIELDS
 
 # Rule sets up to this many values (plus rules) compile to inline expressions.
 INLINE_VALUE_LIMIT = 64
-AUTOMATON_VALUE_LIMIT = 5_000_000
+# An automaton takes up to some 50 bytes for each character.
+AUTOMATON_CHARACTERS = 8_000_000
 MATCH_MODES = ("contains", "exact")
 
 
@@ -79,51 +76,37 @@ class RuleSpec:
 
 
 class RuleMatcher:
-    """A size-checked, compiled rule set in (priority, rule name) order."""
+    """A compiled rule set in (priority, rule name) order, for values anywhere in a body."""
 
-    def __init__(self, specs, mode: str = "contains", strategy: str | None = None):
-        if mode not in MATCH_MODES:
-            raise ValueError(f"match mode must be one of {MATCH_MODES}, not {mode!r}")
+    def __init__(self, specs, strategy: str | None = None):
         # Lower priority first; ties by rule name in code-point order.
         self.specs = tuple(sorted(specs, key=lambda s: (s.priority, s.rule)))
-        self.mode = mode
         n_values = sum(len(vals) for s in self.specs for vals in s.fields)
         if strategy is None:
             strategy = "inline" if n_values + len(self.specs) <= INLINE_VALUE_LIMIT else "automaton"
-        if strategy == "automaton" and n_values > AUTOMATON_VALUE_LIMIT:
-            raise ValueError(
-                f"{n_values} watch values exceed the broadcast bound of {AUTOMATON_VALUE_LIMIT}"
-            )
         self.strategy = strategy
-        self.n_values = n_values
 
     # -- loading -----------------------------------------------------------
 
     @classmethod
     def load(cls, rules: DataFrame, mode: str = "contains", sensor: str | None = DEFAULT_SENSOR,
-             strategy: str | None = None, name_contains: str | None = None) -> "RuleMatcher":
+             strategy: str | None = None, name_contains: str | None = None):
         """Compile the active rules of ``rules`` (once per run).
 
-        The size is checked with a distributed aggregate before any rule
-        reaches the driver.  Rule tables above the broadcast bound (or with
-        ``strategy="distributed"``) stay distributed and are matched by joins
-        (see ``rules_distributed``); nothing is collected for them but the
-        names of field-less rules and the values shorter than a gram.
+        The size is checked with a distributed aggregate before any rule reaches
+        the driver.
         """
+        if mode not in MATCH_MODES:
+            raise ValueError(f"match mode must be one of {MATCH_MODES}, not {mode!r}")
         active = rules_for_sensor(rules, sensor) if sensor is not None else rules
         if name_contains is not None:
             active = active.where(F.col("rule").contains(name_contains))
-        sizes = active.select(
-            F.count(F.lit(1)).alias("n_rules"),
-            F.coalesce(
-                F.sum(sum((F.coalesce(F.size(F.col(f)), F.lit(0)) for f in RULE_FIELDS), F.lit(0))), F.lit(0)
-            ).alias("n_values"),
-        ).first()
-        too_big = sizes["n_values"] > AUTOMATON_VALUE_LIMIT or sizes["n_rules"] > AUTOMATON_VALUE_LIMIT
-        if strategy == "distributed" or too_big:
-            from logsift.operators.rules_distributed import DistributedRuleMatcher
-
-            return DistributedRuleMatcher(active, mode)
+        if mode == "exact":
+            return ExactRuleMatcher(active)
+        texts = F.array_compact(F.concat(F.array("rule"), *[F.coalesce(f, F.array().cast("array<string>")) for f in RULE_FIELDS]))
+        size = active.agg(F.sum(F.aggregate(texts, F.lit(0), lambda n, x: n + F.length(x) + 1))).first()[0] or 0
+        if strategy == "distributed" or size > AUTOMATON_CHARACTERS:
+            return DistributedRuleMatcher(active)
         specs = []
         for row in active.select("rule", "priority", *RULE_FIELDS).toLocalIterator():
             fields = []
@@ -132,7 +115,7 @@ class RuleMatcher:
                 if vals is not None:
                     fields.append(tuple(sorted({v for v in vals if v is not None})))
             specs.append(RuleSpec(row["rule"], row["priority"], tuple(fields)))
-        return cls(specs, mode, strategy)
+        return cls(specs, strategy)
 
     def broadcast(self, spark):
         """The rule index as a broadcast, created once per matcher and context.
@@ -144,7 +127,7 @@ class RuleMatcher:
         held = self.__dict__.get("_broadcast")
         sc = spark.sparkContext
         if held is None or held[0] != sc.applicationId:
-            held = (sc.applicationId, sc.broadcast((self.specs, self.mode)))
+            held = (sc.applicationId, sc.broadcast(self.specs))
             self.__dict__["_broadcast"] = held
         return held[1]
 
@@ -153,8 +136,6 @@ class RuleMatcher:
     def _value_test(self, body: Column, values) -> Column:
         if not values:
             return F.lit(False)
-        if self.mode == "exact":
-            return body.isin(*values)
         cond = None
         for v in values:
             c = body.contains(v)
@@ -225,11 +206,10 @@ class RuleMatcher:
 _AUTOMATA = {}
 
 
-def _compile_automaton(payload):
-    """Worker-side index: automaton (or exact dict) plus value-to-rule map."""
+def _compile_automaton(specs):
+    """Worker-side index: automaton plus value-to-rule map."""
     import ahocorasick
 
-    specs, mode = payload
     ids = {}
     postings = []  # value id -> list of (rule index, field index)
     need = []
@@ -244,33 +224,27 @@ def _compile_automaton(payload):
                 if vid == len(postings):
                     postings.append([])
                 postings[vid].append((ri, fi))
-    automaton = None
-    if mode == "contains":
-        automaton = ahocorasick.Automaton()
-        for v, vid in ids.items():
-            if v:
-                automaton.add_word(v, vid)
-        if len(automaton):
-            automaton.make_automaton()
-        else:
-            automaton = None
+    automaton = ahocorasick.Automaton()
+    for v, vid in ids.items():
+        if v:
+            automaton.add_word(v, vid)
+    if len(automaton):
+        automaton.make_automaton()
+    else:
+        automaton = None
     empty_id = ids.get("")  # the empty string occurs in every body
-    return automaton, ids, postings, need, catch_all, empty_id
+    return automaton, postings, need, catch_all, empty_id
 
 
-def _match_one(text, index, names, first_only, contains):
-    automaton, ids, postings, need, catch_all, empty_id = index
+def _match_one(text, index, names, first_only):
+    automaton, postings, need, catch_all, empty_id = index
     if text is None:
         return None if first_only else []
     hits = set()
-    if not contains:
-        if text in ids:
-            hits.add(ids[text])
-    else:
-        if automaton is not None:
-            hits.update(vid for _, vid in automaton.iter(text))
-        if empty_id is not None:
-            hits.add(empty_id)
+    if automaton is not None:
+        hits.update(vid for _, vid in automaton.iter(text))
+    if empty_id is not None:
+        hits.add(empty_id)
     found = {}
     for vid in hits:
         for ri, fi in postings[vid]:
@@ -290,7 +264,6 @@ def _automaton_matches(df: DataFrame, matcher: RuleMatcher, body: str, out: str,
     shared = matcher.broadcast(spark)
     key = (spark.sparkContext.applicationId, shared._jbroadcast.id())
     names = [s.rule for s in matcher.specs]
-    contains = matcher.mode == "contains"
     kind, out_type = (pa.string(), "string") if first_only else (pa.list_(pa.string()), "array<string>")
 
     def match(bodies: pa.Array) -> pa.Array:
@@ -298,7 +271,7 @@ def _automaton_matches(df: DataFrame, matcher: RuleMatcher, body: str, out: str,
         if index is None:
             _AUTOMATA.clear()  # a worker keeps the index of one matcher only
             index = _AUTOMATA[key] = _compile_automaton(shared.value)
-        return pa.array([_match_one(t, index, names, first_only, contains) for t in bodies.to_pylist()], kind)
+        return pa.array([_match_one(t, index, names, first_only) for t in bodies.to_pylist()], kind)
 
     # Marked nondeterministic so that no filter on the result runs it a second time.
     return df.withColumn(out, F.arrow_udf(match, out_type).asNondeterministic()(F.col(body)))

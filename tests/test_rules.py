@@ -43,8 +43,8 @@ def test_rule_semantics(spark):
 def test_catch_all_rule_and_exact_mode(spark):
     rules = [rule("catch-all", 9), rule("exact", 1, patterns=["heartbeat"])]
     rows = [(1, SSH, "heartbeat"), (2, SSH, "heartbeat ok"), (3, SSH, None)]
+    assert _first(spark, rules, rows, "exact") == {1: "exact", 2: "catch-all"}
     for strategy in ("inline", "automaton", "distributed"):
-        assert _first(spark, rules, rows, "exact", strategy) == {1: "exact", 2: "catch-all"}
         assert _first(spark, rules, rows, "contains", strategy) == {1: "exact", 2: "exact"}
 
 
@@ -57,15 +57,29 @@ def test_empty_rule_table_keeps_only_auth_events(spark):
 
 def test_strategies_agree_on_test_tables(spark, sf001):
     log, rules = read_log(spark, sf001), read_rules(spark, sf001)
-    for mode in ("contains", "exact"):
-        inline = RuleMatcher.load(rules, mode=mode, strategy="inline")
-        automaton = RuleMatcher.load(rules, mode=mode, strategy="automaton")
-        assert spark_rows(processing.rule_pairs(log, inline)) == spark_rows(processing.rule_pairs(log, automaton))
-        assert spark_rows(processing.tag_first_rule(log, inline)) == spark_rows(processing.tag_first_rule(log, automaton))
-        distributed = RuleMatcher.load(rules, mode=mode, strategy="distributed")
-        assert spark_rows(processing.process_events(log, distributed)) == spark_rows(
-            processing.process_events(log, automaton)
-        )
+    inline, automaton, distributed = (RuleMatcher.load(rules, strategy=s) for s in ("inline", "automaton", "distributed"))
+    assert spark_rows(processing.rule_pairs(log, inline)) == spark_rows(processing.rule_pairs(log, automaton))
+    assert spark_rows(processing.tag_first_rule(log, inline)) == spark_rows(processing.tag_first_rule(log, automaton))
+    assert spark_rows(processing.process_events(log, distributed)) == spark_rows(processing.process_events(log, automaton))
+
+
+def test_whole_bodies_are_matched_by_joins_alone(spark, sf001):
+    matcher = RuleMatcher.load(read_rules(spark, sf001), mode="exact")
+    pairs = processing.rule_pairs(read_log(spark, sf001), matcher)
+    assert "Python" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_watchlists_need_no_event_ids_and_have_no_limits(spark, monkeypatch):
+    from logsift.operators import rules as rules_module
+
+    # Rules made up for the test: many short values, and many rules without watch fields.
+    rules = [rule(f"short {i}", i, patterns=[f"{i:03d}"]) for i in range(900)] + [rule(f"open {i}", 950) for i in range(1100)]
+    log = log_df(spark, [(None, SSH, "x 123 y"), (None, SSH, "x 123 y"), (1, SSH, "other"), (1, SSH, None)])
+    monkeypatch.setattr(rules_module, "AUTOMATON_CHARACTERS", 100)
+    matcher = RuleMatcher.load(rules_df(spark, rules))
+    assert matcher.strategy == "distributed"
+    assert spark_rows(processing.tag_first_rule(log, matcher)) == {(None, "short 123"): 2, (1, "open 0"): 1}
+    assert processing.rule_pairs(log, matcher).count() == 2 * 1101 + 1100
 
 
 def test_matching_laws(spark, sf001):
@@ -139,11 +153,11 @@ def test_rules_from_json_files(spark, sf001):
 def test_empty_value_matches_alike_in_all_strategies(spark):
     rules = rules_df(spark, [rule("any", patterns=[""])])
     log = spark.createDataFrame([(1, "abc"), (2, ""), (3, None)], "event_id long, body string")
-    for mode, expected in (("contains", [1, 2]), ("exact", [2])):
-        for strategy in ("inline", "automaton"):
-            matcher = RuleMatcher.load(rules, mode=mode, strategy=strategy)
-            tagged = matcher.with_first(log, "body", "event").where("event is not null")
-            assert sorted(r.event_id for r in tagged.collect()) == expected, (mode, strategy)
+    for mode, strategy, expected in (
+        ("contains", "inline", [1, 2]), ("contains", "automaton", [1, 2]), ("contains", "distributed", [1, 2]), ("exact", None, [2])
+    ):
+        tagged = RuleMatcher.load(rules, mode=mode, strategy=strategy).with_first(log, "body", "event")
+        assert sorted(r.event_id for r in tagged.where("event is not null").collect()) == expected, (mode, strategy)
 
 
 def test_tagging_leaves_other_columns_unchanged(spark):

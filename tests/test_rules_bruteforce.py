@@ -71,7 +71,7 @@ def test_matching_equals_definition(spark):
     log = log_df(spark, rows)
     for mode in ("contains", "exact"):
         want_pairs, want_first = _brute(rules, rows, mode)
-        for strategy in ("inline", "automaton", "distributed"):
+        for strategy in ("inline", "automaton", "distributed") if mode == "contains" else (None,):
             matcher = RuleMatcher.load(rules_df(spark, rules), mode=mode, strategy=strategy)
             got_pairs = spark_rows(processing.rule_pairs(log, matcher))
             assert got_pairs == spark_rows(spark.createDataFrame(want_pairs, "event_id bigint, rule string")), (mode, strategy)
