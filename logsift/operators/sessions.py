@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from logsift.functions import patterns as P
 from logsift.functions.rows import keep_where
 from logsift.functions.text import capture
-from logsift.operators.audit import login_rows
+from logsift.operators.audit import login_rows, run_commands
 from logsift.operators.envelope import decode_body, envelope_columns
-from logsift.operators.extract import AUTH_EVENT_COLUMNS, auth_columns
+from logsift.operators.extract import AUTH_EVENT_COLUMNS, auth_columns, auth_events
 
 IN_ORDER = ("send_timestamp", "event_id")
 
@@ -81,6 +81,65 @@ def session_durations(logins: DataFrame) -> DataFrame:
     )
 
 
+def session_commands(log: DataFrame) -> DataFrame:
+    """Command-table rows of a raw log, one per event id."""
+    return run_commands(auth_events(log)).dropDuplicates(["event_id"])
+
+
+def command_origins(commands: DataFrame, logins: DataFrame) -> DataFrame:
+    """Each SSH command with the login session it ran in: ``start_event_id`` and ``remote_ip``, NULL if there is none.
+
+    ``commands`` and ``logins`` as from ``session_commands`` and ``session_logins``.
+    A command belongs to the latest session of its host and user that had begun and
+    not ended, both instants included; of those begun at once, that with the largest
+    id.
+
+    Sessions of an account nest, as each end closes the latest open start.  So the
+    session open at an instant is the last one that began at the depth of nesting
+    reached there.  Depths and last starts are found by the hour and carried over
+    from hour to hour, which spreads a busy account over many tasks.
+    """
+    sessions = session_durations(logins.where(F.col("kind").startswith("ssh")))
+    account = F.struct("host", "local_user").alias("account")
+    no_command = F.lit(None).cast("struct<event_id bigint, host string, local_user string, send_timestamp timestamp, command string>")
+    start = F.struct("started_at", "start_event_id", "remote_ip")
+    edges = F.inline(
+        F.array(
+            F.struct(F.col("started_at").alias("at"), F.lit(1).alias("step"), F.col("start_event_id").alias("id"), start.alias("start")),
+            F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("step"), F.col("end_event_id").alias("id"), F.lit(None).alias("start")),
+        )
+    )
+    rows = sessions.select(account, edges).where("at is not null").withColumn("asked", no_command)
+    asked = F.struct("event_id", "host", "local_user", "send_timestamp", "command").alias("asked")
+    none = F.lit(None).cast(rows.schema["start"].dataType).alias("start")
+    rows = rows.unionByName(
+        commands.select(account, F.col("send_timestamp").alias("at"), F.lit(0).alias("step"), F.col("event_id").alias("id"), none, asked)
+    ).withColumn("hour", _hour("at"))
+
+    earlier = (Window.unboundedPreceding, -1)
+    hours = rows.groupBy("account", "hour").agg(F.sum("step").alias("steps"))
+    before = F.sum("steps").over(Window.partitionBy("account").orderBy("hour").rowsBetween(*earlier))
+    hours = hours.select("account", "hour", F.coalesce(before, F.lit(0)).alias("depth_before"))
+
+    in_hour = Window.partitionBy("account", "hour")
+    # A command meets the sessions open just before its instant, or one that begins with it.
+    order = (F.col("at"), F.abs("step"), F.col("id"))
+    rows = rows.withColumn("balance", F.sum("step").over(in_hour.orderBy(*order)))
+    rows = rows.withColumn("begun", F.max("start").over(in_hour.orderBy("at").rangeBetween(Window.currentRow, Window.currentRow)))
+    rows = rows.join(hours, ["account", "hour"]).withColumn("depth", F.col("depth_before") + F.col("balance")).where("step >= 0")
+    at_depth = Window.partitionBy("account", "hour", "depth").orderBy(*order)
+    rows = rows.withColumn("last", F.last("start", ignorenulls=True).over(at_depth))
+
+    ends = rows.groupBy("account", "depth", "hour").agg(F.max("start").alias("newest"))
+    by_hour = Window.partitionBy("account", "depth").orderBy("hour").rowsBetween(*earlier)
+    ends = ends.select("account", "depth", "hour", F.last("newest", ignorenulls=True).over(by_hour).alias("carried"))
+    found = rows.where("step = 0").join(ends, ["account", "depth", "hour"])
+    session = F.coalesce("begun", F.when(F.col("depth") > 0, F.coalesce("last", "carried")))
+    return found.select("asked.*", session.alias("session")).select(
+        "event_id", "host", "local_user", "send_timestamp", "command", "session.start_event_id", "session.remote_ip"
+    )
+
+
 def failures_before_login(logins: DataFrame) -> DataFrame:
     """Logins that followed failed attempts on the same host and user since the login before.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from logsift.functions import patterns as P
-from logsift.operators import audit, detect, envelope, extract, ingest, processing, sessions
+from logsift.operators import audit, detect, envelope, extract, ingest, processing, sessions, sightings
 from logsift.operators.rules import RuleMatcher, rule_values as _rule_values, rules_for_sensor as _rules_for_sensor
 from logsift.plans import sinks
 from logsift.schemas import LOG_SCHEMA, LOGIN_TABLE_SCHEMA
@@ -234,6 +234,17 @@ def session_durations(spark, data_dir):
     return sessions.session_durations(sessions.session_logins(read_session_log(spark, data_dir)))
 
 
+def command_origins(spark, data_dir):
+    """The login session, and so the address, that each SSH command came from."""
+    log = read_session_log(spark, data_dir)
+    return sessions.command_origins(sessions.session_commands(log), sessions.session_logins(log))
+
+
+def indicator_sightings(spark, data_dir):
+    """How often, where and when each watched value was seen."""
+    return sightings.indicator_sightings(read_log(spark, data_dir), read_rules(spark, data_dir))
+
+
 def failures_before_login(spark, data_dir):
     return sessions.failures_before_login(sessions.session_logins(read_session_log(spark, data_dir)))
 
