@@ -98,12 +98,12 @@ def timestamp_rejects(auth: DataFrame) -> DataFrame:
     )
 
 
-def audit_split(auth: DataFrame) -> DataFrame:
+def audit_split(auth: DataFrame, extra=()) -> DataFrame:
     """One row per auth event, tagged with its destination.
 
     ``target`` is ``login``, ``command`` or ``reject``; the login and command
-    columns are filled for their own target.  Lets a stream write all three
-    destinations from a single pass over each micro-batch.
+    columns are filled for their own target.  Lets one pass write all three
+    destinations.  ``extra`` names columns of ``auth`` to carry along.
     """
     rows = with_send_timestamp(auth)
     k = F.col("kind")
@@ -126,4 +126,5 @@ def audit_split(auth: DataFrame) -> DataFrame:
         F.when(_by_kind(1), F.col("ip")).alias("remote_ip"),
         _by_kind(2).alias("existing_user"),
         "command",
+        *extra,
     )

@@ -8,13 +8,14 @@ wrote, read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.functions import patterns as P
 from logsift.operators import audit, detect, envelope, extract, ingest, processing, sessions, sightings
 from logsift.operators.rules import RuleMatcher, rule_values as _rule_values, rules_for_sensor as _rules_for_sensor
 from logsift.plans import sinks
-from logsift.schemas import LOG_SCHEMA, LOGIN_TABLE_SCHEMA
+from logsift.schemas import LANDED_LOG_SCHEMA, LOG_SCHEMA, LOGIN_TABLE_SCHEMA, QUARANTINE_SCHEMA, TIMESTAMP_REJECT_SCHEMA
 from logsift.session import run_folder, shared_dir
 from logsift.sources.tables import (
     read_landing,
@@ -222,7 +223,10 @@ def run_commands(spark, data_dir):
 
 
 def timestamp_rejects(spark, data_dir):
-    return audit.timestamp_rejects(_auth(spark, data_dir))
+    """Load all auth events into their audit tables, those without a valid timestamp into a table of rejects; return that."""
+    out = run_folder(spark, "audit_tables")
+    sinks.write_apart(audit.audit_split(_auth(spark, data_dir)), "target", out)
+    return _read_back(spark, f"{out}/target=reject", TIMESTAMP_REJECT_SCHEMA)
 
 
 def failed_login_bursts(spark, data_dir):
@@ -334,28 +338,36 @@ def processed_backfill(spark, data_dir):
 # -- landing ------------------------------------------------------------------------
 
 
+def _land(spark, data_dir):
+    """Write landed lines to a log table and a quarantine table, in one pass; return their folder."""
+    out = run_folder(spark, "landed")
+    rows = ingest.landing_parse(read_landing(spark, data_dir))
+    sinks.write_apart(rows.select(*ingest.LOG_ROW_COLUMNS, F.when(~F.col("valid"), F.col("line")).alias("line"), "valid"), "valid", out)
+    return out
+
+
 def ingest_json_logs(spark, data_dir):
-    return ingest.ingest_json_logs(read_landing(spark, data_dir))
+    """Land the JSON log lines; return the log table."""
+    return _read_back(spark, f"{_land(spark, data_dir)}/valid=true", LANDED_LOG_SCHEMA)
 
 
 def landing_rejects(spark, data_dir):
-    return ingest.landing_rejects(read_landing(spark, data_dir))
+    """Land the JSON log lines; return the quarantine table."""
+    return _read_back(spark, f"{_land(spark, data_dir)}/valid=false", QUARANTINE_SCHEMA)
 
 
 def ingest_json_logs_stream(spark, data_dir):
     """The landing table ingested as a stream; returns the valid rows."""
     out = run_folder(spark, "ingest_json_logs")
     streams.start_json_ingest(read_landing_stream(spark, data_dir), out, trigger=None).awaitTermination()
-    schema = T.StructType(
-        [
-            T.StructField("file_name", T.StringType()),
-            T.StructField("line_no", T.LongType()),
-            T.StructField("event_id", T.LongType()),
-            T.StructField("headers", T.MapType(T.StringType(), T.StringType())),
-            T.StructField("body", T.StringType()),
-        ]
-    )
-    return _read_back(spark, f"{out}/log", schema)
+    return _read_back(spark, f"{out}/log", LANDED_LOG_SCHEMA)
+
+
+def landing_audit_load(spark, data_dir):
+    """Load the audit tables from the landed files, as a stream; return the login table."""
+    out = run_folder(spark, "landing_audit_load")
+    streams.start_landing_audit_load(read_landing_stream(spark, data_dir), out, trigger=None).awaitTermination()
+    return _read_back(spark, f"{out}/login_data", LOGIN_TABLE_SCHEMA)
 
 
 # -- streams --------------------------------------------------------------------------
@@ -389,7 +401,7 @@ def console_sink(spark, data_dir):
     """Show processed events per micro-batch; return the rows given to the console."""
     out = run_folder(spark, "console_sink")
     rows, step = streams.processed_stream(read_log_stream(spark, data_dir), read_rules(spark, data_dir))
-    streams.start_console_sink(rows, out, trigger=None, step=step).awaitTermination()
+    streams.start_console_sink(rows, out, trigger=None, step=step, keep=True).awaitTermination()
     schema = T.StructType(
         [T.StructField("event_id", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in processing.PROCESSED_COLUMNS[1:]]

@@ -33,6 +33,11 @@ def append_command_table(rows: DataFrame, target: str, **kwargs) -> None:
     append_table(rows, COMMAND_TABLE_COLUMNS, target, **kwargs)
 
 
+def write_apart(rows: DataFrame, by: str, root: str) -> None:
+    """Append rows to the tables ``<root>/<by>=<value>``, all of them in one pass over the rows."""
+    rows.write.mode("append").partitionBy(by).parquet(root)
+
+
 def read_login_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOGIN_TABLE_SCHEMA).parquet(path).select(*LOGIN_TABLE_COLUMNS)
 

@@ -67,3 +67,22 @@ COMMAND_TABLE_SCHEMA = T.StructType(
         for name in COMMAND_TABLE_COLUMNS
     ]
 )
+
+# Valid records of landed files, and landed lines that are none.
+LANDED_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", _S),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("headers", T.MapType(_S, _S)),
+        T.StructField("body", _S),
+    ]
+)
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField("file_name", _S), T.StructField("line_no", T.LongType()), T.StructField("line", _S)]
+)
+
+# Recognised logins and commands whose send timestamp can't be parsed.
+TIMESTAMP_REJECT_SCHEMA = T.StructType(
+    [T.StructField("event_id", T.LongType()), T.StructField("kind", _S), T.StructField("timestamp", _S)]
+)

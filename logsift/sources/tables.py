@@ -17,6 +17,10 @@ RULE_TABLE = "watch_rules"
 LANDING_TABLE = "log_landing"
 
 
+# A stream that starts on a backlog takes it in batches of about this size.
+BATCH_BYTES = 512 << 20
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -25,6 +29,13 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def _file_stream(spark: SparkSession, max_files_per_trigger: int | None):
+    """A stream reader whose batches are limited by files, if given, else by ``BATCH_BYTES``."""
+    if max_files_per_trigger:
+        return spark.readStream.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def _read_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger=None) -> DataFrame:
     """Stream the files of table ``name``.
 
@@ -36,9 +47,7 @@ def _read_stream(spark: SparkSession, data_dir: str, name: str, schema, max_file
     left as it is.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = _file_stream(spark, max_files_per_trigger).schema(schema)
     if _is_file(spark, path):
         parent, base = posixpath.split(path)
         stream = reader.option("pathGlobFilter", base).parquet(parent)
@@ -133,7 +142,4 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_landing_files_stream(spark: SparkSession, path: str, max_files_per_trigger=None) -> DataFrame:
     """New landed files in ``path`` as a stream of landing rows."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return _landing_lines(reader.text(path, wholetext=True))
+    return _landing_lines(_file_stream(spark, max_files_per_trigger).text(path, wholetext=True))

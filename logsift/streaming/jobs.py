@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logsift.functions import patterns as P
 from logsift.operators.audit import audit_split
 from logsift.operators.extract import auth_events
-from logsift.operators.ingest import landing_parse
+from logsift.operators.ingest import LOG_ROW_COLUMNS, REJECT_COLUMNS, landing_audit, landing_parse
 from logsift.operators.processing import alert_lines, monitoring_probe, process_events
 from logsift.operators.rules import RuleMatcher
 from logsift.plans.sinks import append_command_table, append_login_table
@@ -100,6 +100,29 @@ def start_audit_stream_load(log_stream: DataFrame, out: str, trigger=DEFAULT_INT
     return start_foreach(split, handle, f"{out}/_checkpoint", trigger, "audit_stream_load")
 
 
+def start_landing_audit_load(landing_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL):
+    """Load the audit tables straight from landed log files.
+
+    Lines are parsed, missing program headers inferred, and logins and commands
+    extracted in one pass per micro-batch.  It feeds four outputs, each exactly once:
+    ``<out>/login_data``, ``<out>/run_commands``, ``<out>/timestamp_rejects`` and, for
+    lines that are no valid log record, ``<out>/quarantine``.
+    """
+    outputs = {
+        "login": ("login_data", LOGIN_TABLE_COLUMNS),
+        "command": ("run_commands", COMMAND_TABLE_COLUMNS),
+        "reject": ("timestamp_rejects", ("file_name", "line_no", "event_id", "kind", "timestamp")),
+        "quarantine": ("quarantine", REJECT_COLUMNS),
+    }
+
+    def handle(batch, batch_id):
+        with persisted(batch):
+            for target, (table, columns) in outputs.items():
+                write_batch(batch.where(F.col("target") == target).select(*columns), f"{out}/{table}", batch_id)
+
+    return start_foreach(landing_audit(landing_stream), handle, f"{out}/_checkpoint", trigger, "landing_audit_load")
+
+
 def start_probe_stream(log_stream: DataFrame, rules: DataFrame, out: str, trigger=DEFAULT_INTERVAL,
                        display: int = 10):
     """Events matched by an active probe rule, written and shown per batch."""
@@ -119,20 +142,20 @@ def start_probe_stream(log_stream: DataFrame, rules: DataFrame, out: str, trigge
     return start_foreach(hits, handle, f"{out}/_checkpoint", trigger, "probe_stream")
 
 
-def start_console_sink(rows_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL, rows: int = 10, step=None):
+def start_console_sink(rows_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL, rows: int = 10, step=None,
+                       keep: bool = False):
     """Show the first ``rows`` records of each micro-batch on the console.
 
-    The records given to the console are also kept in ``<out>/shown_from`` so
-    a finite run can be checked.  ``step``, if given, is applied to each
-    micro-batch first.
+    Nothing is written but the checkpoint.  With ``keep`` the records given to the
+    console also go to ``<out>/shown_from``, so that a finite run can be looked
+    through.  ``step``, if given, is applied to each micro-batch first.
     """
 
     def handle(batch, batch_id):
-        if step is not None:
-            batch = step(batch)
-        with persisted(batch):
+        batch = step(batch) if step else batch
+        if keep:
             write_batch(batch, f"{out}/shown_from", batch_id)
-            show_first(batch, rows, f"-- batch {batch_id}")
+        show_first(batch, rows, f"-- batch {batch_id}")
 
     return start_foreach(rows_stream, handle, f"{out}/_checkpoint", trigger, "console_sink")
 
@@ -160,9 +183,9 @@ def start_json_ingest(landing_stream: DataFrame, out: str, trigger=DEFAULT_INTER
 
     def handle(batch, batch_id):
         with persisted(batch):
-            write_batch(batch.where(F.col("valid")).select("file_name", "line_no", "event_id", "headers", "body"),
+            write_batch(batch.where(F.col("valid")).select(*LOG_ROW_COLUMNS),
                         f"{out}/log", batch_id)
-            write_batch(batch.where(~F.col("valid")).select("file_name", "line_no", "line"),
+            write_batch(batch.where(~F.col("valid")).select(*REJECT_COLUMNS),
                         f"{out}/rejects", batch_id)
 
     return start_foreach(parsed, handle, f"{out}/_checkpoint", trigger, "ingest_json_logs")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from logsift.operators import audit, extract, ingest, processing
 from logsift.operators.rules import RuleMatcher
-from logsift.schemas import LOG_SCHEMA, LOGIN_TABLE_COLUMNS, LOGIN_TABLE_SCHEMA
-from logsift.sources.tables import read_log, read_rules
+from logsift.schemas import COMMAND_TABLE_COLUMNS, LOG_SCHEMA, LOGIN_TABLE_COLUMNS, LOGIN_TABLE_SCHEMA
+from logsift.sources.tables import read_log, read_log_stream, read_rules
 from logsift.streaming import jobs as streams
 from tests.compare import spark_rows
 
@@ -117,10 +117,16 @@ def test_landing_line_rules(spark):
         '{"event_id": 9, "relay": {"name": "r"}}',
         '{"event_id": 9223372036854775808}',
         '{"event_id": -9223372036854775808, "headers": null, "body": null}',
+        '{"event_id": 14, "relay": {"name": "r", "name": "s"}, "x": [{"y": 1, "y": 2}]}',
+        '{"event_id": 15, "relay": {"name": "r", "name": "s"}} and more}',
+        "{'event_id': 16}",
+        '{"event_id": 17, "relay": NaN}',
+        '{"event_id": 18, "relay": {"name": }}',
+        '[{"event_id": 19}]',
     ]
     df = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string")
     valid = {r["line_no"]: r for r in ingest.ingest_json_logs(df).collect()}
-    assert sorted(valid) == [1, 11, 13]
+    assert sorted(valid) == [1, 11, 13, 14]
     assert valid[1]["event_id"] == 1 and valid[1]["headers"] == {"host": "h", "x": None} and valid[1]["body"] == "café"
     assert valid[11]["headers"] is None and valid[11]["body"] is None
     assert valid[13]["event_id"] == -9223372036854775808
@@ -175,3 +181,55 @@ def test_alert_stream_with_the_distributed_matcher(spark, sf001):
     streams.start_monitoring_stream(stream, rules, out, trigger=None, display=0, strategy="distributed").awaitTermination()
     want = processing.alert_lines(read_log(spark, sf001), RuleMatcher.load(rules))
     assert spark_rows(spark.read.parquet(f"{out}/alerts").select("event_id", "line")) == spark_rows(want)
+
+
+def test_landed_files_load_the_audit_tables_across_a_restart(spark, sf001):
+    from logsift.sources.tables import read_landing
+
+    # A login with a timestamp that can't be parsed, made up for the test.
+    headers = '{"host": "h", "timestamp": "yesterday", "syslogtag": "sshd[1]:", "programname": "sshd"}'
+    late = f'{{"event_id": 1, "headers": {headers}, "body": "Accepted password for bob from 10.0.0.1 port 1"}}'
+    landing = read_landing(spark, sf001)
+    landing = landing.unionByName(spark.createDataFrame([("made up", 1, late, None)], landing.schema))
+    folder = tempfile.mkdtemp(prefix="landing-audit-")
+    events, out = _stream_dir(folder), f"{folder}/out"
+    for i, part in enumerate(landing.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        part.coalesce(1).write.parquet(f"{folder}/part{i}")
+    parts = [f"{folder}/part{i}" for i in range(3)]
+    for published in (parts[:2], parts[2:]):  # the second run goes on where the first one ended
+        for p in published:
+            _publish(p, events)
+        stream = spark.readStream.schema(landing.schema).option("maxFilesPerTrigger", 1).parquet(events)
+        streams.start_landing_audit_load(stream, out, trigger=None).awaitTermination()
+
+    log = ingest.ingest_json_logs(landing).select("event_id", "headers", F.encode("body", "UTF-8").alias("body"))
+    auth = extract.auth_events(log, infer=True)
+    login = spark.read.parquet(f"{out}/login_data").select(*LOGIN_TABLE_COLUMNS)
+    assert spark_rows(login) == spark_rows(audit.login_rows(auth).select(*LOGIN_TABLE_COLUMNS))
+    commands = spark.read.parquet(f"{out}/run_commands").select(*COMMAND_TABLE_COLUMNS)
+    assert spark_rows(commands) == spark_rows(audit.run_commands(auth).select(*COMMAND_TABLE_COLUMNS))
+    rejects = spark.read.parquet(f"{out}/timestamp_rejects").select("event_id", "kind", "timestamp")
+    assert spark_rows(rejects) == spark_rows(audit.timestamp_rejects(auth))
+    quarantine = spark.read.parquet(f"{out}/quarantine").select("file_name", "line_no", "line")
+    assert spark_rows(quarantine) == spark_rows(ingest.landing_rejects(landing))
+    assert min(x.count() for x in (login, commands, rejects, quarantine)) > 0
+
+
+def test_a_backlog_is_taken_in_batches_of_limited_size(spark, sf001, monkeypatch):
+    from logsift.sources import tables
+
+    folder = tempfile.mkdtemp(prefix="backlog-")
+    read_log(spark, sf001).repartition(6).write.parquet(f"{folder}/syslog_events.parquet")
+    monkeypatch.setattr(tables, "BATCH_BYTES", 1)
+    query = streams.start_batch_event_count(tables.read_log_stream(spark, folder), f"{folder}/out", trigger=None)
+    query.awaitTermination()
+    counts = spark.read.parquet(f"{folder}/out/counts")
+    assert counts.count() == 6 and counts.agg(F.sum("events")).first()[0] == read_log(spark, sf001).count()
+
+
+def test_the_console_sink_writes_only_its_checkpoint(spark, sf001, capsys):
+    out = tempfile.mkdtemp(prefix="console-")
+    rows = read_log_stream(spark, sf001).select("event_id")
+    streams.start_console_sink(rows, out, trigger=None, rows=3).awaitTermination()
+    assert os.listdir(out) == ["_checkpoint"]
+    assert len(capsys.readouterr().out.splitlines()) == 4
