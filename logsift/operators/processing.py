@@ -56,7 +56,8 @@ def processed_rows(log: DataFrame, matcher: RuleMatcher, infer: bool = False,
     ip, workstation, logon_id, command and event.  Auth events are never
     rule-tagged; rows that are neither auth events nor matched are dropped.
     At most one output row per input row.  Only the ``keep`` columns travel
-    past the rule matcher, which the optimizer cannot prune through.
+    past the rule matcher, which the optimizer cannot prune through.  With ``infer``
+    the program headers of events that came without them are taken from the body.
     """
     needed = list(dict.fromkeys(["event_id", "headers", "body", *keep]))
     decoded = decode_body(log.select(*needed))
@@ -72,9 +73,9 @@ def processed_rows(log: DataFrame, matcher: RuleMatcher, infer: bool = False,
     return keep_where(tagged, F.col("kind").isNotNull() | F.col("event").isNotNull())
 
 
-def process_events(log: DataFrame, matcher: RuleMatcher) -> DataFrame:
+def process_events(log: DataFrame, matcher: RuleMatcher, infer: bool = False) -> DataFrame:
     """event_id, kind, the auth fields and the rule tag of every kept row."""
-    return processed_rows(log, matcher, keep=("event_id",)).select(*PROCESSED_COLUMNS)
+    return processed_rows(log, matcher, infer, keep=("event_id",)).select(*PROCESSED_COLUMNS)
 
 
 _EXPRESSIONS = {}
@@ -133,9 +134,9 @@ def format_events(log: DataFrame, matcher: RuleMatcher) -> DataFrame:
     return event_line(enrich(processed_rows(log, matcher))).select("event_id", "line")
 
 
-def alert_lines(log: DataFrame, matcher: RuleMatcher, value: str = P.DEFAULT_ALERT_VALUE) -> DataFrame:
+def alert_lines(log: DataFrame, matcher: RuleMatcher, value: str = P.DEFAULT_ALERT_VALUE, infer: bool = False) -> DataFrame:
     """The alert stream: processed rows carrying ``value``, as 'Filtered:' lines."""
-    kept = header_value_filter(enrich(processed_rows(log, matcher)), value)
+    kept = header_value_filter(enrich(processed_rows(log, matcher, infer)), value)
     return event_line(kept, prefix="Filtered:").select("event_id", "line")
 
 

@@ -45,19 +45,24 @@ def _staged(stream: DataFrame, transform, matcher):
 
 
 def start_monitoring_stream(log_stream: DataFrame, rules: DataFrame, out: str, trigger=DEFAULT_INTERVAL,
-                            value: str = P.DEFAULT_ALERT_VALUE, display: int = 10, strategy: str | None = None):
+                            value: str = P.DEFAULT_ALERT_VALUE, display: int = 10, strategy: str | None = None,
+                            sensor: str = P.DEFAULT_SENSOR, mode: str = "contains", infer: bool = False):
     """Alert lines of processed events that carry ``value``.
 
+    ``sensor`` chooses the rules, ``mode`` whether their values may be anywhere in a
+    body ("contains") or must be all of it ("exact"), and ``infer`` takes missing
+    program headers from the body.
+
     Rules are compiled once, at start.  Each micro-batch's lines are written
     to ``<out>/alerts`` and its first ``display`` lines are printed.  The
     number of events received in each micro-batch is reported as the
     observed metric ``received`` of the query's progress, counted in the
     same pass as the processing.
     """
-    matcher = RuleMatcher.load(rules, mode="contains", strategy=strategy)
+    matcher = RuleMatcher.load(rules, mode=mode, sensor=sensor, strategy=strategy)
     log_stream = log_stream.observe("received", F.count(F.lit(1)).alias("events"))
 
-    lines, step = _staged(log_stream, lambda df: alert_lines(df, matcher, value), matcher)
+    lines, step = _staged(log_stream, lambda df: alert_lines(df, matcher, value, infer), matcher)
 
     def handle(batch, batch_id):
         batch = step(batch)
@@ -71,7 +76,8 @@ def start_monitoring_stream(log_stream: DataFrame, rules: DataFrame, out: str, t
     return start_foreach(lines, handle, f"{out}/_checkpoint", trigger, "monitoring_stream")
 
 
-def start_audit_stream_load(log_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL, jdbc: dict | None = None):
+def start_audit_stream_load(log_stream: DataFrame, out: str, trigger=DEFAULT_INTERVAL, jdbc: dict | None = None,
+                            infer: bool = False):
     """Append login rows, command rows and timestamp rejects as events arrive.
 
     One extraction pass per micro-batch feeds all three outputs:
@@ -82,7 +88,7 @@ def start_audit_stream_load(log_stream: DataFrame, out: str, trigger=DEFAULT_INT
     ``run_commands`` instead; a batch replayed after a failure is appended
     again, so database delivery is at least once.
     """
-    split = audit_split(auth_events(log_stream))
+    split = audit_split(auth_events(log_stream, infer))
 
     def handle(batch, batch_id):
         with persisted(batch):

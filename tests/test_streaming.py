@@ -233,3 +233,21 @@ def test_the_console_sink_writes_only_its_checkpoint(spark, sf001, capsys):
     streams.start_console_sink(rows, out, trigger=None, rows=3).awaitTermination()
     assert os.listdir(out) == ["_checkpoint"]
     assert len(capsys.readouterr().out.splitlines()) == 4
+
+
+def test_alert_stream_with_inferred_programs_other_sensor_and_whole_bodies(spark):
+    from tests.rows import SSH, log_df, rule, rules_df
+
+    # Events and rules made up for the test.
+    bare = {k: v for k, v in SSH.items() if k != "programname"}
+    log = log_df(spark, [(1, SSH, "heartbeat"), (2, SSH, "heartbeat ok"), (3, bare, "sshd: Accepted password for bob")])
+    rules = rules_df(spark, [rule("Monitoring", sensors=("ids",), patterns=["heartbeat", "sshd: Accepted password for bob"])])
+    folder = tempfile.mkdtemp(prefix="options-")
+    log.write.parquet(f"{folder}/events")
+    found = {}
+    for name, options in {"plain": {}, "exact": {"mode": "exact"}, "infer": {"infer": True}, "csl": {"sensor": "csl"}}.items():
+        stream = spark.readStream.schema(LOG_SCHEMA).parquet(f"{folder}/events")
+        options = {"sensor": "ids", **options}
+        streams.start_monitoring_stream(stream, rules, f"{folder}/{name}", trigger=None, display=0, **options).awaitTermination()
+        found[name] = sorted(r.event_id for r in spark.read.parquet(f"{folder}/{name}/alerts").collect())
+    assert found == {"plain": [1, 2, 3], "exact": [1, 3], "infer": [1, 2], "csl": []}
