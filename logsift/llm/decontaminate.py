@@ -2,7 +2,9 @@
 
 Texts are reduced to templates, in which numbers, names and units are typed
 placeholders.  Windows of template words are joined by their hashes.  A match
-counts if each value of the question was replaced by the same value throughout.
+counts where each value of the question was replaced by the same value throughout.
+Short questions and lists of names or numbers have no telling template; their words
+are joined as they are.
 """
 
 import hashlib
@@ -17,6 +19,7 @@ from logsift.llm.text import LOWER, Slice, SpanHash, mix, slices, totals, window
 
 WINDOW = 8
 LEAST_LITERAL = 4
+LEAST_WORDS = 3  # shorter questions are part of ordinary prose
 
 # Words that count as units of measure, time or money.
 UNITS = (
@@ -48,8 +51,8 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(SpanHash(text)(np.concatenate(([0], ends[:-1])), ends))
 
 
-def template(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template words of all texts: their hashes, kinds (0 for literal words), starts, ends, and each text's words.
+def template(part: Slice) -> tuple[np.ndarray, ...]:
+    """Words of all texts: hashes as they are and in the template, kinds (0 for literal words), starts, ends, and each text's words.
 
     Punctuation around a word is left out and A-Z lower-cased.  A name is a
     capitalised word that doesn't begin a sentence or line.
@@ -57,7 +60,7 @@ def template(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     found = words(part)
     data, starts, ends = part.data, found.starts.copy(), found.ends.copy()
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint8), starts, ends, found.bounds
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint8), starts, ends, found.bounds
     for _ in range(3):
         ends -= _MARK[data[ends - 1]] & (ends - 1 > starts)
         starts += _MARK[data[starts]] & (starts + 1 < ends)
@@ -73,71 +76,100 @@ def template(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     kinds[units[np.minimum(np.searchsorted(units, hashes), len(units) - 1)] == hashes] = UNIT
     kinds[totals(_DIGIT[data], starts, ends) > 0] = NUMBER
     slots = mix(np.arange(1, 4, dtype=np.uint64))
-    hashes = np.where(kinds > 0, slots[np.maximum(kinds, 1) - 1], hashes)
-    return hashes, kinds, starts, ends, found.bounds
+    return hashes, np.where(kinds > 0, slots[np.maximum(kinds, 1) - 1], hashes), kinds, starts, ends, found.bounds
 
 
-def _template_windows(table: DataFrame, key: str, keep=None) -> DataFrame:
-    """(key, text_key, place, n_windows, hash, slots) of each window with enough literal words whose hash ``keep`` lets pass."""
+def _windows(table: DataFrame, key: str, sizes, keep=None) -> DataFrame:
+    """(key, text_key, place, n_windows, size, slots, hash) of windows of words.
+
+    Template windows with enough literal words have ``size`` 0.  ``sizes`` lists the
+    lengths of windows of words as they are.  With ``keep`` all windows whose hash it
+    lets pass are given; without it, windows of words as they are only for texts
+    that have no template window, as long as fits the text.
+    """
 
     def cut(batches):
         for batch in batches:
             for part in slices(batch.column(1)):
-                hashes, kinds, starts, ends, bounds = template(part)
-                runs = windows(hashes, WINDOW)
-                owner = np.repeat(np.arange(len(part)), np.diff(bounds))
-                at = np.arange(len(runs))
-                good = owner[at] == owner[at + WINDOW - 1]
-                good &= totals(kinds == 0, at, at + WINDOW) >= LEAST_LITERAL
-                number = np.bincount(owner[at[good]], minlength=len(part))
-                at = at[good & keep(runs)] if keep else at[good]
-                text, texts, rows = part.data.tobytes(), {}, []
-                for i in at.tolist():
-                    d = int(owner[i])
-                    if d not in texts:
-                        texts[d] = hashlib.md5(text[part.offsets[d] : part.offsets[d + 1]]).digest()
-                    slots = [text[starts[k] : ends[k]].decode("utf-8").lower() for k in range(i, i + WINDOW) if kinds[k]]
-                    rows.append((texts[d], i - int(bounds[d]), int(number[d]), slots))
-                ids = batch.column(0).take(pa.array(part.first + owner[at]))
-                columns = [pa.array(x, k) for x, k in zip(zip(*rows) if rows else [[]] * 4, kinds_of)]
-                yield pa.RecordBatch.from_arrays([ids, *columns, pa.array(runs[at].view(np.int64))], names)
-
-    kinds_of = [pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.string())]
-    names = [key, "text_key", "place", "n_windows", "slots", "hash"]
-    schema = f"{key} long, text_key binary, place long, n_windows long, slots array<string>, hash long"
+                literal, hashes, kinds, starts, ends, bounds = template(part)
+                counts = np.diff(bounds)
+                owner = np.repeat(np.arange(len(part)), counts)
+                text, texts = part.data.tobytes(), {}
+                has_template = np.zeros(len(part), bool)
+                for size in (0, *sizes):
+                    length = size or WINDOW
+                    runs = windows(literal if size else hashes, length) ^ np.uint64(size)
+                    at = np.arange(len(runs))
+                    good = owner[at] == owner[at + length - 1]
+                    if not size:
+                        good &= totals(kinds == 0, at, at + length) >= LEAST_LITERAL
+                        has_template[owner[at[good]]] = True
+                    elif not keep:
+                        good &= (~has_template & (np.minimum(counts, WINDOW) == size))[owner[at]]
+                    number = np.bincount(owner[at[good]], minlength=len(part))
+                    at = at[good & keep(runs)] if keep else at[good]
+                    rows = []
+                    for i in at.tolist():
+                        d = int(owner[i])
+                        if d not in texts:
+                            texts[d] = hashlib.md5(text[part.offsets[d] : part.offsets[d + 1]]).digest()
+                        slots = [text[starts[k] : ends[k]].decode("utf-8").lower() for k in range(i, i + length) if kinds[k] and not size]
+                        rows.append((texts[d], i - int(bounds[d]), int(number[d]), size, slots))
+                    if rows:
+                        ids = batch.column(0).take(pa.array(part.first + owner[at]))
+                        columns = [pa.array(x, k) for x, k in zip(zip(*rows), kinds_of)]
+                        yield pa.RecordBatch.from_arrays([ids, *columns, pa.array(runs[at].view(np.int64))], names)
+
+    kinds_of = [pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string())]
+    names = [key, "text_key", "place", "n_windows", "size", "slots", "hash"]
+    schema = f"{key} long, text_key binary, place long, n_windows long, size int, slots array<string>, hash long"
     return table.select(F.col(key).cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
+# Of a stretch's windows those in which each value of the item stands for its most frequent counterpart, of equally frequent ones the least.
+_CONSISTENT = """
+    filter(windows, w -> forall(w.pairs, p -> not exists(counts, c ->
+        c.pair.item_slots = p.item_slots and c.pair.slots <> p.slots
+        and (c.n, p.slots) > (element_at(filter(counts, own -> own.pair = p), 1).n, c.pair.slots))))
+"""
+_COUNTS = """
+    transform(array_distinct(flatten(windows.pairs)), x ->
+        named_struct('pair', x, 'n', size(filter(flatten(windows.pairs), y -> y = x))))
+"""
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
     """One row per document and benchmark item whose template it holds.
 
     ``share`` is the part of the item's windows found in stretches of the document
     where every number, name and unit of the item is replaced by one and the same
-    value; at least ``least_share`` is needed.  ``exact`` tells that no value was
-    replaced.  ``text_key`` is the MD5 of the document's text.  Items of fewer than
-    eight words, and null or empty texts, match nothing.  Copies of a document are
-    reported one by one; rows with null ids are reported with a null id.
+    value; windows with another value don't count.  At least ``least_share`` is
+    needed.  ``exact`` tells that no value was replaced.  Items of fewer than eight
+    words must occur whole and as they are, and so must runs of eight words of items
+    with hardly a word that is no number, name or unit.  ``text_key`` is the MD5 of
+    the document's text.  Items of fewer than three words, and null or empty texts,
+    match nothing.  Copies of a document are reported one by one; rows with null ids
+    are reported with a null id.
     """
-    items = _template_windows(benchmark, "item_id").select(
-        "item_id", F.col("place").alias("item_place"), F.col("n_windows").alias("item_windows"), F.col("slots").alias("item_slots"), "hash"
+    items = _windows(benchmark, "item_id", range(LEAST_WORDS, WINDOW + 1)).select(
+        "item_id", F.col("place").alias("item_place"), F.col("n_windows").alias("item_windows"), F.col("slots").alias("item_slots"), "size", "hash"
     )
+    sizes = [r.size for r in items.where("size > 0").select("size").distinct().collect()]
     wanted = docs.sparkSession.sparkContext.broadcast(bit_filter(items.select("hash")))
-    found = _template_windows(docs, "doc_id", lambda runs: wanted.value(runs)).drop("n_windows")
+    found = _windows(docs, "doc_id", sizes, lambda runs: wanted.value(runs)).drop("n_windows", "size")
+    window = F.struct("item_place", F.arrays_zip("item_slots", "slots").alias("pairs"))
     stretches = (
         found.join(items, "hash")
         .groupBy("doc_id", "text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(
-            F.collect_set("item_place").alias("places"),
-            F.max("item_windows").alias("item_windows"),
-            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"),
-        )
-        .where(F.size("values") == F.size(F.array_distinct("values.item_slots")))
+        .agg(F.collect_set(window).alias("windows"), F.max("item_windows").alias("item_windows"))
+        .withColumn("counts", F.expr(_COUNTS))
+        .withColumn("windows", F.expr(_CONSISTENT))
     )
     return (
         stretches.groupBy("doc_id", "text_key", "item_id")
         .agg(
-            (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("item_windows")).alias("share"),
-            F.bool_and(F.forall("values", lambda x: x["item_slots"] == x["slots"])).alias("exact"),
+            (F.size(F.array_distinct(F.flatten(F.collect_list("windows.item_place")))) / F.max("item_windows")).alias("share"),
+            F.bool_and(F.forall(F.flatten("windows.pairs"), lambda x: x["item_slots"] == x["slots"])).alias("exact"),
         )
         .where(F.col("share") >= least_share)
     )

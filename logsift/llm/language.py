@@ -21,24 +21,54 @@ UNDETERMINED = "und"
 
 N_BUCKETS = 1 << 16
 
-# Scripts by the first byte of a character in UTF-8: from, to, number.
-SCRIPTS = (
-    (0x41, 0x5A, 1),  # Latin
-    (0x61, 0x7A, 1),
-    (0xC3, 0xCA, 1),
-    (0xCD, 0xCF, 2),  # Greek
-    (0xD0, 0xD4, 3),  # Cyrillic
-    (0xD6, 0xD7, 4),  # Hebrew
-    (0xD8, 0xDB, 5),  # Arabic
-    (0xE0, 0xE0, 6),  # scripts of South and South-East Asia
-    (0xE3, 0xE3, 7),  # Kana
-    (0xE4, 0xE9, 8),  # Han
-    (0xEA, 0xED, 9),  # Hangul
-)
-N_SCRIPTS = 10
-_SCRIPT = np.zeros(256, np.int64)
-for _from, _to, _number in SCRIPTS:
-    _SCRIPT[_from : _to + 1] = _number
+# Unicode ranges of scripts: first and last code point.  Where two share a run of 64 code points, the later one has it.
+SCRIPTS = {
+    "Latin": ((0x41, 0x5A), (0x61, 0x7A), (0xC0, 0x2BF), (0x1E00, 0x1EFF)),
+    "Greek": ((0x370, 0x3FF), (0x1F00, 0x1FFF)),
+    "Cyrillic": ((0x400, 0x52F),),
+    "Armenian": ((0x530, 0x58F),),
+    "Hebrew": ((0x5C0, 0x5FF),),
+    "Arabic": ((0x600, 0x6FF), (0x740, 0x77F)),
+    "Devanagari": ((0x900, 0x97F),),
+    "Bengali": ((0x980, 0x9FF),),
+    "Gurmukhi": ((0xA00, 0xA7F),),
+    "Gujarati": ((0xA80, 0xAFF),),
+    "Oriya": ((0xB00, 0xB7F),),
+    "Tamil": ((0xB80, 0xBFF),),
+    "Telugu": ((0xC00, 0xC7F),),
+    "Kannada": ((0xC80, 0xCFF),),
+    "Malayalam": ((0xD00, 0xD7F),),
+    "Sinhala": ((0xD80, 0xDFF),),
+    "Thai": ((0xE00, 0xE7F),),
+    "Lao": ((0xE80, 0xEFF),),
+    "Tibetan": ((0xF00, 0xFFF),),
+    "Burmese": ((0x1000, 0x109F),),
+    "Georgian": ((0x10C0, 0x10FF),),
+    "Ethiopic": ((0x1200, 0x137F),),
+    "Khmer": ((0x1780, 0x17FF),),
+    "Mongolian": ((0x1800, 0x18AF),),
+    "Kana": ((0x3040, 0x30FF),),
+    "Han": ((0x3400, 0x9FFF), (0x20000, 0x3FFFF)),
+    "Hangul": ((0x1100, 0x11FF), (0xAC00, 0xD7A3)),
+}
+# Code points that are no letters: signs of Latin-1, punctuation and symbols, emoji.
+SYMBOLS = ((0x80, 0xBF), (0x2000, 0x2BFF), (0x3000, 0x303F), (0xFE00, 0xFE3F), (0x1F000, 0x1FFFF))
+N_SCRIPTS = len(SCRIPTS) + 2
+
+
+def _script_table() -> np.ndarray:
+    """The script of a character by its first two bytes in UTF-8: 0 for none, the last number for any not listed."""
+    table = np.zeros((256, 256), np.uint8)
+    table[0xC2:0xF5] = N_SCRIPTS - 1
+    for number, ranges in enumerate([SYMBOLS, *SCRIPTS.values()]):
+        for first, last in ranges:
+            for point in range(first, last + 1, 1 if last < 0x80 else 64):
+                lead = chr(point).encode()
+                table[lead[0], lead[1] if len(lead) > 2 else slice(None)] = number
+    return table.ravel()
+
+
+_SCRIPT = _script_table()
 
 
 def _grams(part: Slice) -> np.ndarray:
@@ -56,7 +86,9 @@ def _grams(part: Slice) -> np.ndarray:
 
 def _scripts(part: Slice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The script of each word's first letter, 0 if it has none."""
-    script = _SCRIPT[part.data]
+    pairs = part.data.astype(np.uint16) << np.uint16(8)
+    pairs[:-1] |= part.data[1:]
+    script = _SCRIPT[pairs]
     at = np.flatnonzero(script)
     if not len(at):
         return np.zeros(len(starts), np.int64)

@@ -65,24 +65,34 @@ class TokenLedger:
     def commit(self, batch: str, deltas: DataFrame) -> bool:
         """Add a batch unless one of that name is committed; tell whether it was added.
 
-        The sums are written to a folder of their own first.  Creating the commit
-        file, which names that folder, is what makes them count, so a run that is
-        broken off leaves the totals as they were, and of two runs one wins.
+        The sums are written to a folder of their own first, then its name to a file
+        of its own.  Moving that file to the batch's name is what makes the sums
+        count, so a run that is broken off anywhere leaves the totals as they were
+        and can be repeated, and of two runs one wins.
         """
         if self.files.exists(self._commit_path(batch)):
             return False
         name = uuid.uuid4().hex
         deltas.write.parquet(f"{self.folder}/deltas/{name}")
+        note = self.paths.Path(f"{self.folder}/deltas/{name}.name")
+        out = self.files.create(note, False)
+        out.write(bytearray(name.encode()))
+        out.close()
+        self.files.mkdirs(self._commit_path(batch).getParent())
         try:
-            out = self.files.create(self._commit_path(batch), False)
+            self._move(note, self._commit_path(batch))
         except Exception:
             if self.files.exists(self._commit_path(batch)):
                 return False
             raise
-        out.write(bytearray(name.encode()))
-        out.close()
         return True
 
+    def _move(self, source, target) -> None:
+        """Rename a file; fails if the target exists."""
+        gateway = self.spark.sparkContext._gateway
+        context = self.paths.FileContext.getFileContext(source.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        context.rename(source, target, gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Options.Rename, 0))
+
     def totals(self) -> DataFrame:
         """Documents and tokens of every group that isn't empty by now."""
         commits = self.paths.Path(f"{self.folder}/commits")

@@ -223,6 +223,53 @@ def test_questions_with_other_values_are_found(spark):
     assert found == {(0, 1, True), (1, 1, False)}
 
 
+def test_short_items_lists_and_single_changes_are_found(spark):
+    cities = "Lima Oslo Cairo Quito Paris Hanoi Tunis Minsk Dhaka Accra"
+    question = (
+        "When the train leaves the station Alice counts the wagons and tells Alice that every wagon of the long train "
+        "carries coal from the old mine to the harbour where ships wait for it"
+    )
+    texts = [
+        f"Before it. {cities}, and after.",  # word for word
+        f"One name of two changed: {question.replace('tells Alice', 'tells Robert')}",
+        "They asked: who wrote this old book? Nobody knew.",
+        "They asked: who wrote this book? Nobody knew.",
+        cities.replace("Cairo", "Delhi").replace("Hanoi", "Milan"),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, cities), (2, question), (3, "Who wrote this old book?"), (4, "They asked")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {(0, 1), (1, 2), (2, 3)}
+
+
+def test_a_language_in_each_script_is_learned(spark):
+    rng = random.Random(7)
+    alphabets = {"en": "abcdefghijklmn", "ru": "абвгдежзиклмн", "ka": "აბგდევზთიკლმნ", "am": "ሀለሐመሠረሰሸቀበተ", "km": "កខគឃងចឆជឈញដ", "my": "ကခဂဃငစဆဇဈည", "hy": "աբգդեզէըթժ", "hi": "अआइईउऊकखगघ", "ta": "அஆஇஈகஙசஞட", "ja": "あいうえおかきくけこ", "chr": "ꭰꭱꭲꭳꭴꭵꭶꭷ"}
+    rows = []
+    for lang, letters in alphabets.items():
+        for _ in range(30):
+            rows.append((len(rows), " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(30)), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(docs.where("doc_id % 3 > 0"))
+    found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(docs, model).collect()}
+    assert all(found[i][0] == lang and found[i][1] > 0.9 for i, _, lang in rows)
+
+
+def test_a_commit_that_broke_off_can_be_repeated(spark, rank_file, tmp_path, monkeypatch):
+    ledger = TokenLedger(spark, f"{tmp_path}/ledger")
+    deltas = count_changes(inserts(spark.createDataFrame([(1, "some text", "en", "s")], SCHEMA)), rank_file, "t")
+    for step in ("_move", "_commit_path"):
+        with monkeypatch.context() as broken:
+            broken.setattr(ledger, step, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                ledger.commit("a", deltas)
+        assert ledger.totals().count() == 0
+    assert ledger.commit("a", deltas) and not ledger.commit("a", deltas)
+    with pytest.raises(Exception):
+        ledger._move(ledger._commit_path("a"), ledger._commit_path("a"))
+    assert [r.n_docs for r in ledger.totals().collect()] == [1]
+
+
 def test_counts_of_the_text_rules(docs, rows):
     found = Counter((r.doc_id, r.n_words, r.word_chars, r.n_dup_lines) for r in compression.compression_rules(docs).collect())
     expected = Counter()
