@@ -1,6 +1,8 @@
 """Token ids of whole texts, for a byte-level BPE vocabulary given as a rank file."""
 
 import base64
+import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,23 @@ _MAY_BE_SPACE[0x1C:0x20] = True
 _MAY_BE_SPACE[0x80:] = True
 
 
+def _markers(rank_file: str) -> dict[str, int]:
+    """Strings with an id of their own, from the vocabulary's JSON file beside the rank file, if there is one."""
+    path = os.path.splitext(rank_file)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {x["content"]: x["id"] for x in json.load(file).get("added_tokens", ())}
+
+
 class BpeTokenizer:
     """Encodes slices of a text column, each distinct piece of text once.
 
     The vocabulary always starts a new token at a single space between two
     visible characters.  Texts are cut there.  The ids of up to ``max_pieces``
     pieces are remembered; the new distinct pieces of a slice, joined to one
-    string, go through the merge rules together.
+    string, go through the merge rules together.  Texts with a marker such as the end
+    of a text, which has an id of its own, are encoded one by one.
     """
 
     def __init__(self, rank_file: str, max_pieces: int = 1_000_000):
@@ -34,7 +46,7 @@ class BpeTokenizer:
 
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in lines if line.strip())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=_markers(rank_file))
         self.max_pieces = max_pieces
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
@@ -48,6 +60,22 @@ class BpeTokenizer:
 
     def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of the slice in a row, and the offset of each text's first id."""
+        ids, offsets = self._encode(part)
+        text, marked = part.data.tobytes(), set()
+        for marker in self.encoding.special_tokens_set:
+            at = text.find(marker.encode())
+            while at >= 0:
+                marked.add(int(np.searchsorted(part.offsets, at, "right")) - 1)
+                at = text.find(marker.encode(), at + 1)
+        if marked:
+            own = np.split(ids, offsets[1:-1])
+            for i in marked:
+                whole = text[part.offsets[i] : part.offsets[i + 1]].decode("utf-8")
+                own[i] = np.array(self.encoding.encode(whole, allowed_special="all"), np.uint32)
+            ids, offsets = np.concatenate(own), np.cumsum([0, *map(len, own)])
+        return ids, offsets
+
+    def _encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
         data = part.data
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(part) + 1, np.int64)

@@ -56,8 +56,7 @@ def test_batched_token_ids_equal_those_of_single_texts(rank_file, rows):
     from tokenizers import Tokenizer
 
     single = Tokenizer.from_file(rank_file.replace(".tiktoken", ".json"))
-    single.encode_special_tokens = True
-    texts = [r[1] for r in rows] + ["a  b", " x", "don't 's <|endoftext|>", "a　 b", "1 !? é"]
+    texts = [r[1] for r in rows] + ["a  b", " x", "don't 's <|endoftext|>", "a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|", "a　 b", "1 !? é"]
     part = next(slices(pa.array(texts)))
     ids, offsets = BpeTokenizer(rank_file).encode(part)
     for text, a, b in zip(texts, offsets, offsets[1:]):
