@@ -27,12 +27,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Ids may be null or repeat, so rows are told apart by their place in the files that hold them.
     """
-    rows = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
-    found = similar_components(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), place.alias("row_key"))
+    found = similar_components(rows.select(F.col("row_key").alias("doc_id"), "doc.text"))
     groups = found.select(F.col("doc_id").alias("row_key"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    ids = rows.select("row_key", "doc.doc_id")
+    kept = groups.join(ids, "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select("doc.*")
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
