@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.functions import patterns as P
-from logsift.operators import audit, detect, envelope, extract, ingest, processing, sessions, sightings
+from logsift.operators import archive, audit, detect, envelope, extract, ingest, processing, reports, sessions, sightings
 from logsift.operators.rules import RuleMatcher, rule_values as _rule_values, rules_for_sensor as _rules_for_sensor
 from logsift.plans import sinks
 from logsift.schemas import LANDED_LOG_SCHEMA, LOG_SCHEMA, LOGIN_TABLE_SCHEMA, QUARANTINE_SCHEMA, TIMESTAMP_REJECT_SCHEMA
@@ -244,6 +244,19 @@ def command_origins(spark, data_dir):
     return sessions.command_origins(sessions.session_commands(log), sessions.session_logins(log))
 
 
+def audit_summary(spark, data_dir):
+    """Write the daily report on logins and commands; read it back."""
+    out = run_folder(spark, "audit_summary")
+    report = reports.audit_summary(_auth(spark, data_dir))
+    report.write.parquet(out)
+    return spark.read.schema(report.schema).parquet(out)
+
+
+def rule_shadowing(spark, data_dir):
+    """Which rules seldom tag what they match, and which rule does instead."""
+    return reports.rule_shadowing(read_log(spark, data_dir), read_rules(spark, data_dir))
+
+
 def indicator_sightings(spark, data_dir):
     """How often, where and when each watched value was seen."""
     return sightings.indicator_sightings(read_log(spark, data_dir), read_rules(spark, data_dir))
@@ -338,6 +351,14 @@ def processed_backfill(spark, data_dir):
 # -- landing ------------------------------------------------------------------------
 
 
+def event_archive(spark, data_dir):
+    """Build the archive of live and landed events, a folder per day; read it back."""
+    target = run_folder(spark, "event_archive")
+    table = archive.event_archive(read_log(spark, data_dir), read_landing(spark, data_dir))
+    table.write.partitionBy("day").parquet(target)
+    return spark.read.schema(table.schema).parquet(target).select(table.columns)
+
+
 def _land(spark, data_dir):
     """Write landed lines to a log table and a quarantine table, in one pass; return their folder."""
     out = run_folder(spark, "landed")

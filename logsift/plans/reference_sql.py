@@ -486,3 +486,62 @@ SELECT file_name, line_no, CAST(json_extract(t, '$.event_id') AS BIGINT) AS even
 FROM checked WHERE valid""",
 )
 LANDING_REJECTS_SQL = _with(LANDING_CTE, "SELECT file_name, line_no, line FROM checked WHERE NOT valid")
+
+
+# -- reports and archive -------------------------------------------------------
+
+_SUMMARY_COLUMNS = """
+  count(*) FILTER (message_type = 'session start') AS logins,
+  count(*) FILTER (message_type = 'session end') AS logouts,
+  count(*) FILTER (message_type = 'failed login') AS failed_logins,
+  count(*) FILTER (message_type = 'failed login' AND existing_user = 'N') AS unknown_users,
+  count(*) FILTER (message_type IS NULL) AS commands,
+  count(DISTINCT local_user) FILTER (message_type = 'session start') AS users,
+  count(DISTINCT remote_ip) FILTER (message_type IN ('session start', 'failed login')) AS sources"""
+
+AUDIT_SUMMARY_SQL = f"""
+WITH both_tables AS (
+  SELECT DISTINCT event_id, message_type, host, send_timestamp, local_user, remote_ip, existing_user FROM ({LOGIN_DATA_SQL})
+  UNION ALL
+  SELECT DISTINCT event_id, NULL, host, send_timestamp, local_user, NULL, NULL FROM ({RUN_COMMANDS_SQL})
+),
+days AS (SELECT *, CAST(send_timestamp AT TIME ZONE 'UTC' AS DATE) AS day FROM both_tables)
+SELECT 'host', day, host, {_SUMMARY_COLUMNS} FROM days GROUP BY day, host
+UNION ALL SELECT 'day', day, NULL, {_SUMMARY_COLUMNS} FROM days GROUP BY day
+UNION ALL SELECT 'all', NULL, NULL, {_SUMMARY_COLUMNS} FROM days HAVING count(*) > 0
+"""
+
+RULE_SHADOWING_SQL = f"""
+WITH pairs AS (SELECT DISTINCT event_id, rule FROM ({RULE_MATCH_CONTAINS_SQL})),
+recognised AS (SELECT DISTINCT event_id FROM ({AUTH_EVENTS_SQL})),
+tags AS (SELECT DISTINCT event_id, event FROM ({TAG_FIRST_RULE_SQL})),
+fates AS (
+  SELECT p.rule, CASE WHEN r.event_id IS NULL THEN t.event END AS tag, count(*) AS n
+  FROM pairs AS p LEFT JOIN recognised AS r ON p.event_id = r.event_id JOIN tags AS t ON p.event_id = t.event_id
+  GROUP BY ALL
+)
+SELECT a.rule, a.priority, coalesce(sum(n), 0), coalesce(sum(n) FILTER (f.rule IS NOT NULL AND tag IS NULL), 0),
+  coalesce(sum(n) FILTER (tag = a.rule), 0), coalesce(sum(n) FILTER (tag <> a.rule), 0),
+  arg_min(tag, (-n, tag)) FILTER (tag <> a.rule)
+FROM watch_rules AS a LEFT JOIN fates AS f ON a.rule = f.rule
+WHERE list_contains(a.sensors, 'csl')
+GROUP BY a.rule, a.priority
+"""
+
+EVENT_ARCHIVE_SQL = f"""
+WITH live AS (
+  SELECT l.event_id, any_value(l.headers) AS headers, any_value(d.body) AS body, any_value(l.received_at) AS arrived
+  FROM syslog_events AS l JOIN ({DECODE_BODY_SQL}) AS d ON l.event_id = d.event_id GROUP BY l.event_id
+),
+landed AS (
+  SELECT i.*, a.file_modified AS arrived
+  FROM ({INGEST_JSON_LOGS_SQL}) AS i JOIN log_landing AS a ON i.file_name = a.file_name AND i.line_no = a.line_no
+  WHERE i.event_id NOT IN (SELECT event_id FROM live)
+  QUALIFY row_number() OVER (PARTITION BY i.event_id ORDER BY i.file_name, i.line_no) = 1
+),
+every_event AS (
+  SELECT event_id, 'live' AS origin, headers, body, arrived FROM live
+  UNION ALL SELECT event_id, 'landed', headers, body, arrived FROM landed
+)
+SELECT event_id, origin, headers, body FROM every_event
+"""

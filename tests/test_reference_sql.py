@@ -62,6 +62,8 @@ CASES = {
     "rebalance_events": sql.REBALANCE_EVENTS_SQL,
     "ingest_json_logs": sql.INGEST_JSON_LOGS_SQL,
     "landing_rejects": sql.LANDING_REJECTS_SQL,
+    "audit_summary": sql.AUDIT_SUMMARY_SQL,
+    "rule_shadowing": sql.RULE_SHADOWING_SQL,
 }
 
 # Jobs that write and read back, or run as streams: slower, checked once.
