@@ -34,9 +34,19 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], f"{VOCABULARY}.tiktoken")
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables; the tasks that work on it can import this package."""
+    """One of the tables; the tasks that work on it can import this package.
+
+    Texts are far longer than Spark's usual 10,000 rows a batch are made for.  Unless
+    the session has a number of its own, tasks get 2,000 rows at once, which leaves an
+    executor some hundred megabytes more.
+    """
     ship_package(spark)
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, "2000")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

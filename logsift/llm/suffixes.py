@@ -21,6 +21,7 @@ from logsift.llm.text import Slice, SpanHash, mix, release_memory, slices
 
 RUN = 40
 BUCKET_BYTES = 4 << 20
+COMPARED_BYTES = 1 << 19  # about so many are sorted at once; sorting takes some hundred times as much memory
 CROWD = 2000  # so many different stretches with one hash are cut finer
 FINE = 16  # string starts in a finer stretch
 
@@ -292,8 +293,13 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         _, group, members = np.unique(np.array(hashes, np.uint64), return_inverse=True, return_counts=True)
         mixed = np.flatnonzero((members[group] > 1) | np.array(again, bool))
         found: list = [None] * len(pieces)
-        for i, starts in zip(mixed.tolist(), _repeated_starts([pieces[i] for i in mixed.tolist()], length) if len(mixed) else ()):
-            found[i] = starts
+        mixed = mixed[np.argsort(group[mixed], kind="stable")]
+        sizes = np.cumsum([len(pieces[i]) for i in mixed.tolist()])
+        first = np.diff(group[mixed], prepend=-1) > 0
+        batch = np.maximum.accumulate(np.where(first, sizes // COMPARED_BYTES, 0)) if len(mixed) else sizes
+        for part in np.split(mixed, np.flatnonzero(np.diff(batch)) + 1) if len(mixed) else ():
+            for i, starts in zip(part.tolist(), _repeated_starts([pieces[i] for i in part.tolist()], length)):
+                found[i] = starts
         bounds = []
         for i, piece in enumerate(pieces):
             if copies[i] > 1:

@@ -28,7 +28,14 @@ def _markers(rank_file: str) -> dict[str, int]:
     if not os.path.exists(path):
         return {}
     with open(path, encoding="utf-8") as file:
-        return {x["content"]: x["id"] for x in json.load(file).get("added_tokens", ())}
+        text = file.read()
+    # Only the short list is parsed: the whole vocabulary would leave each worker with tens of megabytes.
+    name = '"added_tokens":'
+    start = text.find(name)
+    if start < 0:
+        return {}
+    start = text.index("[", start + len(name))
+    return {x["content"]: x["id"] for x in json.JSONDecoder().raw_decode(text, start)[0]}
 
 
 class BpeTokenizer:
