@@ -48,7 +48,7 @@ class BpeTokenizer:
     of a text, which has an id of its own, are encoded one by one.
     """
 
-    def __init__(self, rank_file: str, max_pieces: int = 1_000_000):
+    def __init__(self, rank_file: str, max_pieces: int = 500_000):
         import tiktoken
 
         with open(rank_file, "rb") as lines:
