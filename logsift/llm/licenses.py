@@ -23,7 +23,7 @@ BAND = 8
 
 def _words(part: Slice):
     """Word hashes without placeholders, starts, ends and text bounds."""
-    _, _, starts, ends, bounds = template(part)
+    *_, starts, ends, bounds = template(part)
     return SpanHash(LOWER[part.data])(starts, ends), starts, ends, bounds
 
 
