@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from logsift.llm.text import release_memory
-from logsift.llm.tokens import encoded
+from logsift.llm.tokens import encoded, forget_tokenizer
 from logsift.llm.topics import shard_tree
 
 PIECES_SCHEMA = (
@@ -121,6 +121,7 @@ def pack_similar(docs: DataFrame, rank_file: str, window: int = 2048, end_id: in
     """
 
     def pack(key, table):
+        forget_tokenizer()
         release_memory()
         table = table.sort_by("doc_id")
         ids = [np.frombuffer(x.as_buffer(), "<u4") for x in table["ids"]]

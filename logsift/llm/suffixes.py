@@ -11,7 +11,7 @@ prefix of neighbours tells where a repeated string starts.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -328,32 +328,33 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     return spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
-_REST = T.StructType().add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
-
-
-@F.arrow_udf(_REST)
-def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+def _cut(texts: Column, spans: Column, as_text: bool) -> Column:
     """Each text's bytes outside of its spans, and what lay inside."""
-    rows = []
-    for text, start, stop in zip(texts.to_pylist(), starts.to_pylist(), stops.to_pylist()):
-        data = (text or "").encode("utf-8")
-        left, end, n = [], 0, 0
-        for a, b in sorted(zip(start or (), stop or ())):
-            if a > end or not n:
-                left.append(data[end:a])
-                n += 1
-            end = max(end, b)
-        left.append(data[end:])
-        kept = b"".join(left)
-        rows.append((len(data), len(data) - len(kept), n, kept))
-    columns = zip(*rows) if rows else [[]] * 4
-    kinds = [pa.int64()] * 3 + [pa.binary()]
-    return pa.StructArray.from_arrays(
-        [pa.array(x, k) for x, k in zip(columns, kinds)], ["n_bytes", "n_removed", "n_spans", "kept"]
-    )
-
-
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    sizes = ["n_bytes", "n_removed", "n_spans"]
+    result = T.StructType([*(T.StructField(x, T.LongType()) for x in sizes), T.StructField("kept", T.StringType() if as_text else T.BinaryType())])
+
+    @F.arrow_udf(result)
+    def cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        rows = []
+        for text, start, stop in zip(texts.to_pylist(), starts.to_pylist(), stops.to_pylist()):
+            data = (text or "").encode("utf-8")
+            left, end, n = [], 0, 0
+            for a, b in sorted(zip(start or (), stop or ())):
+                if a > end or not n:
+                    left.append(data[end:a])
+                    n += 1
+                end = max(end, b)
+            left.append(data[end:])
+            kept = b"".join(left)
+            rows.append((len(data), len(data) - len(kept), n, kept.decode("utf-8", "ignore") if as_text else kept))
+        columns = zip(*rows) if rows else [[]] * 4
+        kinds = [pa.int64()] * 3 + [pa.string() if as_text else pa.binary()]
+        return pa.StructArray.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], [*sizes, "kept"])
+
+    return cut(texts, spans["start"], spans["stop"])
+
+
+def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) -> DataFrame:
     """What is left of each text once strings that repeat in the corpus are gone.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts
@@ -362,12 +363,13 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     ``docs``, and ``rest`` with ``kept`` (the remaining bytes, in order),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).  A null text counts
     as empty; an empty or short text stays as it is.  All copies of a text of
-    ``length`` bytes or more become empty.
+    ``length`` bytes or more become empty.  With ``as_text``, ``kept`` is a string
+    without the characters of which only a part is left.
     """
     spans = stored(repeated_spans(docs, length))
     rows = docs.select(F.struct("*").alias("doc"))
     rows = rows.withColumn("text_key", F.unhex(F.md5(F.col("doc.text").cast("binary"))))
-    rest = _cut(F.col("doc.text").cast("string"), "spans.start", "spans.stop")
+    rest = _cut(F.col("doc.text").cast("string"), F.col("spans"), as_text)
     return rows.join(spans, "text_key", "left").select("doc", rest.alias("rest"))
 
 

@@ -145,6 +145,11 @@ def tokenizer(rank_file: str) -> BpeTokenizer:
     return _LOADED[rank_file]
 
 
+def forget_tokenizer() -> None:
+    """Free what a worker holds for encoding, before work of another kind that needs the room."""
+    _LOADED.clear()
+
+
 def encode_column(texts: pa.Array, rank_file: str):
     """Yield (first row, ids, offsets) for slices of a text column; a null text has no ids."""
     encoder = tokenizer(rank_file)
