@@ -12,7 +12,7 @@ from logsift.llm.jaccard import similar_components
 from logsift.llm.jobs import rank_file, table
 from logsift.llm.line_quality import quality_of, train_line_model
 from logsift.llm.packing import pack_similar
-from logsift.llm.suffixes import remove_repeats, valid_text
+from logsift.llm.suffixes import remove_repeats
 from logsift.session import run_folder
 
 
@@ -39,8 +39,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 200 bytes or more that occur twice; a character cut in half goes too."""
-    found = remove_repeats(docs).select(
-        "doc", F.when(F.col("rest.n_removed") == 0, F.col("doc.text")).otherwise(valid_text("rest.kept")).alias("text")
+    found = remove_repeats(docs, as_text=True).select(
+        "doc", F.when(F.col("rest.n_removed") == 0, F.col("doc.text")).otherwise(F.col("rest.kept")).alias("text")
     )
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return found.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
