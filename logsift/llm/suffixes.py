@@ -371,9 +371,3 @@ def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) ->
     rows = rows.withColumn("text_key", F.unhex(F.md5(F.col("doc.text").cast("binary"))))
     rest = _cut(F.col("doc.text").cast("string"), F.col("spans"), as_text)
     return rows.join(spans, "text_key", "left").select("doc", rest.alias("rest"))
-
-
-@F.arrow_udf(T.StringType())
-def valid_text(data: pa.Array) -> pa.Array:
-    """Bytes as text, without characters of which only a part is left."""
-    return pa.array([x if x is None else x.decode("utf-8", "ignore") for x in data.to_pylist()], pa.string())
