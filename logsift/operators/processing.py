@@ -140,6 +140,30 @@ def alert_lines(log: DataFrame, matcher: RuleMatcher, value: str = P.DEFAULT_ALE
     return event_line(kept, prefix="Filtered:").select("event_id", "line")
 
 
+def untagged_bodies(log: DataFrame) -> DataFrame:
+    """event_id and body of events that are no logins or commands, program headers inferred where missing."""
+    from logsift.operators.envelope import infer_program
+
+    decoded = infer_program(decode_body(log.select("event_id", "headers", "body"))).drop("inferred")
+    return keep_where(auth_columns(decoded), F.col("kind").isNull() & F.col("body").isNotNull(), ["event_id", "body"])
+
+
+def sensor_rules(rules: DataFrame) -> DataFrame:
+    """(sensor, priority, rule) for every sensor named in ``rules``."""
+    return rules.select(F.explode(F.array_distinct("sensors")).alias("sensor"), "priority", "rule").where("sensor is not null")
+
+
+def sensor_alerts(events: DataFrame, matcher: RuleMatcher, by_sensor: DataFrame) -> DataFrame:
+    """For each event and sensor the first of the sensor's rules that matches: (event_id, sensor, event).
+
+    ``matcher`` holds the rules of all sensors, so each body is searched once, however
+    many sensors or copies there are.
+    """
+    found = matcher.explode_matches(events.select("body").distinct(), ["body"], "body", "rule").join(by_sensor, "rule")
+    first = found.groupBy("body", "sensor").agg(F.min(F.struct("priority", "rule"))["rule"].alias("event"))
+    return events.join(first, "body").select("event_id", "sensor", "event")
+
+
 def process_events_as_written(log: DataFrame, exact_matcher: RuleMatcher) -> DataFrame:
     """No extraction; every row tagged with its first rule under equality."""
     return tag_first_rule(log, exact_matcher)

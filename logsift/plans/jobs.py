@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.functions import patterns as P
-from logsift.operators import archive, audit, detect, envelope, extract, ingest, processing, reports, sessions, sightings
+from logsift.operators import archive, audit, detect, envelope, extract, ingest, processing, reports, sessions, sightings, spread, templates
 from logsift.operators.rules import RuleMatcher, rule_values as _rule_values, rules_for_sensor as _rules_for_sensor
 from logsift.plans import sinks
-from logsift.schemas import LANDED_LOG_SCHEMA, LOG_SCHEMA, LOGIN_TABLE_SCHEMA, QUARANTINE_SCHEMA, TIMESTAMP_REJECT_SCHEMA
+from logsift.schemas import (
+    LANDED_LOG_SCHEMA,
+    LOG_SCHEMA,
+    LOGIN_TABLE_SCHEMA,
+    QUARANTINE_SCHEMA,
+    SENSOR_ALERT_SCHEMA,
+    TIMESTAMP_REJECT_SCHEMA,
+)
 from logsift.session import run_folder, shared_dir
 from logsift.sources.tables import (
     read_landing,
@@ -262,6 +269,22 @@ def indicator_sightings(spark, data_dir):
     return sightings.indicator_sightings(read_log(spark, data_dir), read_rules(spark, data_dir))
 
 
+def intrusion_spread(spark, data_dir):
+    """Every account that an intruder from a watched address may have reached."""
+    logins = sessions.session_logins(read_session_log(spark, data_dir))
+    return spread.intrusion_spread(logins, read_rules(spark, data_dir))
+
+
+def unhandled_templates(spark, data_dir):
+    """Store the events that processing drops; return their message templates."""
+    out = run_folder(spark, "unhandled_events")
+    events = templates.unhandled_events(read_log(spark, data_dir), _matcher(spark, data_dir))
+    events.write.parquet(out)
+    return templates.message_templates(spark.read.schema(events.schema).parquet(out)).select(
+        "program", "template", "events", "hosts", "first_seen", "last_seen", "example"
+    )
+
+
 def failures_before_login(spark, data_dir):
     return sessions.failures_before_login(sessions.session_logins(read_session_log(spark, data_dir)))
 
@@ -403,6 +426,13 @@ def monitoring_stream(spark, data_dir):
     return _read_back(spark, f"{out}/alerts", schema)
 
 
+def sensor_alert_stream(spark, data_dir):
+    """Run the alert stream of all sensors over the whole table; return the alerts."""
+    out = run_folder(spark, "sensor_alert_stream")
+    streams.start_sensor_alert_stream(read_log_stream(spark, data_dir), read_rules(spark, data_dir), out, trigger=None).awaitTermination()
+    return _read_back(spark, f"{out}/alerts", SENSOR_ALERT_SCHEMA)
+
+
 def audit_stream_load(spark, data_dir):
     """Load the audit tables from the event stream; return the login table."""
     out = run_folder(spark, "audit_stream_load")

@@ -86,3 +86,8 @@ QUARANTINE_SCHEMA = T.StructType(
 TIMESTAMP_REJECT_SCHEMA = T.StructType(
     [T.StructField("event_id", T.LongType()), T.StructField("kind", _S), T.StructField("timestamp", _S)]
 )
+
+# The rule that tags an event for a sensor.
+SENSOR_ALERT_SCHEMA = T.StructType(
+    [T.StructField("event_id", T.LongType()), T.StructField("sensor", _S), T.StructField("event", _S)]
+)

@@ -18,7 +18,14 @@ from logsift.functions import patterns as P
 from logsift.operators.audit import audit_split
 from logsift.operators.extract import auth_events
 from logsift.operators.ingest import LOG_ROW_COLUMNS, REJECT_COLUMNS, landing_audit, landing_parse
-from logsift.operators.processing import alert_lines, monitoring_probe, process_events
+from logsift.operators.processing import (
+    alert_lines,
+    monitoring_probe,
+    process_events,
+    sensor_alerts,
+    sensor_rules,
+    untagged_bodies,
+)
 from logsift.operators.rules import RuleMatcher
 from logsift.plans.sinks import append_command_table, append_login_table
 from logsift.schemas import COMMAND_TABLE_COLUMNS, LOGIN_TABLE_COLUMNS
@@ -129,6 +136,23 @@ def start_landing_audit_load(landing_stream: DataFrame, out: str, trigger=DEFAUL
     return start_foreach(landing_audit(landing_stream), handle, f"{out}/_checkpoint", trigger, "landing_audit_load")
 
 
+def start_sensor_alert_stream(log_stream: DataFrame, rules: DataFrame, out: str, trigger=DEFAULT_INTERVAL,
+                              strategy: str | None = None):
+    """Alerts for all sensors at once, appended to ``<out>/alerts`` exactly once.
+
+    Each event that is no login or command gets, for every sensor, the first of the
+    sensor's rules that matches.  Rules are read once, at start.
+    """
+    matcher = RuleMatcher.load(rules.where("exists(sensors, x -> x is not null)"), sensor=None, strategy=strategy)
+    by_sensor = sensor_rules(rules)
+
+    def handle(batch, batch_id):
+        with persisted(batch):
+            write_batch(sensor_alerts(batch, matcher, by_sensor), f"{out}/alerts", batch_id)
+
+    return start_foreach(untagged_bodies(log_stream), handle, f"{out}/_checkpoint", trigger, "sensor_alert_stream")
+
+
 def start_probe_stream(log_stream: DataFrame, rules: DataFrame, out: str, trigger=DEFAULT_INTERVAL,
                        display: int = 10):
     """Events matched by an active probe rule, written and shown per batch."""
