@@ -1,0 +1,48 @@
+"""Spread a table over a few large partitions.
+
+Each of a few partitions takes in a large share of the table, so what counts is how
+much room a row needs on its way there.  Columns compress far better than rows: the
+rows travel as small Parquet files, in a binary column.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+# Over more partitions, a batch leaves too few rows for each to compress well.
+PACKED_PARTITIONS = 20
+
+
+def spread_packed(df: DataFrame, n: int) -> DataFrame:
+    """The rows of ``df``, unchanged, dealt evenly over ``n`` partitions.
+
+    Rows are dealt by their order, which must be the same when a task is repeated.
+    That holds for a table as it is read, but not for rows that come out of a shuffle.
+    """
+    if not 0 < n <= PACKED_PARTITIONS:
+        return df.repartition(n)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = TaskContext.get().partitionId()  # tasks start at different partitions
+        for batch in batches:
+            share, left = divmod(batch.num_rows, n)
+            start = 0
+            for i in range(n):
+                size = share + (i < left)
+                if size:
+                    block = pa.BufferOutputStream()
+                    pq.write_table(pa.table(batch.slice(start, size)), block, compression="zstd")
+                    part = pa.array([(turn + i) % n], pa.int32())
+                    yield pa.record_batch([part, pa.array([block.getvalue().to_pybytes()])], ["part", "block"])
+                start += size
+            turn += left
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.column("block"):
+                yield from pq.ParquetFile(pa.BufferReader(block.as_buffer())).read(use_threads=False).to_batches()
+
+    return df.mapInArrow(pack, "part int, block binary").repartitionById(n, "part").mapInArrow(unpack, df.schema)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from logsift.functions import patterns as P
 from logsift.operators import archive, audit, detect, envelope, extract, ingest, processing, reports, sessions, sightings, spread, templates
+from logsift.operators.partitions import spread_packed
 from logsift.operators.rules import RuleMatcher, rule_values as _rule_values, rules_for_sensor as _rules_for_sensor
 from logsift.plans import sinks
 from logsift.schemas import (
@@ -23,7 +24,7 @@ from logsift.schemas import (
     SENSOR_ALERT_SCHEMA,
     TIMESTAMP_REJECT_SCHEMA,
 )
-from logsift.session import run_folder, shared_dir
+from logsift.session import run_folder, shared_dir, ship_package
 from logsift.sources.tables import (
     read_landing,
     read_landing_stream,
@@ -31,6 +32,7 @@ from logsift.sources.tables import (
     read_log_stream,
     read_rules,
     read_session_log,
+    scan_log,
 )
 from logsift.streaming import jobs as streams
 
@@ -356,8 +358,9 @@ def alerts_by_rule(spark, data_dir):
 
 
 def rebalance_events(spark, data_dir, n: int = 3):
-    """The event table spread round-robin over ``n`` partitions."""
-    return read_log(spark, data_dir).repartition(n)
+    """The event table spread evenly over ``n`` partitions."""
+    ship_package(spark)
+    return spread_packed(scan_log(spark, data_dir), n)
 
 
 def processed_backfill(spark, data_dir):

@@ -81,9 +81,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def scan_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw event table in the splits and order in which it is stored."""
+    return _read(spark, data_dir, LOG_TABLE, LOG_SCHEMA)
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw event table, every row as stored (copies, NULLs, bad bytes)."""
-    return spread(_read(spark, data_dir, LOG_TABLE, LOG_SCHEMA))
+    return spread(scan_log(spark, data_dir))
 
 
 def read_session_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,78 @@
+"""Rows spread over a few partitions stay as they are, and few bytes travel."""
+
+import json
+import os
+import subprocess
+import sys
+
+import pytest
+from pyspark.sql import functions as F
+
+from logsift.operators.partitions import PACKED_PARTITIONS, spread_packed
+
+# Log rows made up for the test: copies, NULLs, bytes that are no UTF-8, extreme times.
+ROWS = """
+SELECT id DIV 2 AS event_id,
+  CASE id % 3 WHEN 0 THEN timestamp'0001-01-01 00:00:00' WHEN 1 THEN timestamp'9999-12-31 23:59:59.999999' END AS received_at,
+  CASE id % 4 WHEN 0 THEN map('host', CAST(X'FF80' AS STRING), 'program', NULL) WHEN 1 THEN map() END AS headers,
+  CASE id % 5 WHEN 0 THEN X'' WHEN 1 THEN X'00FF' WHEN 2 THEN CAST(repeat('line ', 500) AS BINARY) END AS body
+FROM range(0, 1000, 1, 4)
+"""
+
+# Runs in a session of its own, as only a new session can be told to log its tasks.
+MEASURE = """
+import sys
+from pyspark.sql import SparkSession
+from logsift.plans import jobs
+
+folder, events = sys.argv[1:]
+spark = (
+    SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+    .config("spark.eventLog.enabled", "true").config("spark.eventLog.compress", "false")
+    .config("spark.eventLog.rolling.enabled", "false").config("spark.eventLog.dir", "file://" + events).getOrCreate()
+)
+jobs.rebalance_events(spark, folder).write.format("noop").mode("overwrite").save()
+spark.stop()
+"""
+
+
+def _hex(df):
+    pairs = "transform(map_entries(headers), e -> concat(hex(e.key), ':', coalesce(hex(e.value), '-')))"
+    rows = df.selectExpr("event_id", "unix_micros(received_at)", pairs, "hex(body)").collect()
+    return sorted(map(repr, rows))
+
+
+@pytest.mark.parametrize("n", [1, 3, PACKED_PARTITIONS, PACKED_PARTITIONS + 1])
+def test_rows_are_unchanged_and_evenly_spread(spark, n):
+    rows = spark.sql(ROWS)
+    out = spread_packed(rows, n)
+    assert out.schema == rows.schema
+    assert out.rdd.getNumPartitions() == n
+    assert _hex(out) == _hex(rows)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == n and max(sizes) - min(sizes) <= 4  # one row per task that deals
+
+
+def test_a_task_reads_no_more_than_its_share_of_the_stored_table(spark, tmp_path):
+    table = tmp_path / "syslog_events.parquet"
+    # Log lines made up for the test.
+    spark.range(0, 60_000, 1, 2).selectExpr(
+        "id AS event_id",
+        "timestamp_seconds(1790000000 + id) AS received_at",
+        "map('host', concat('host', id % 50), 'program', 'sshd', 'pid', CAST(hash(id) AS STRING)) AS headers",
+        "CAST(concat('Accepted password for user', hash(id) % 900, ' from 10.0.0.', id % 250) AS BINARY) AS body",
+    ).write.option("compression", "snappy").parquet(str(table))
+    stored = sum(f.stat().st_size for f in table.glob("*.parquet"))
+
+    events = tmp_path / "events"
+    events.mkdir()
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", MEASURE, str(tmp_path), str(events)], cwd=root, check=True, timeout=300)
+    read = []
+    for path in events.iterdir():
+        for line in path.read_text().splitlines():
+            event = json.loads(line)
+            if event["Event"] == "SparkListenerTaskEnd":
+                shuffle = event["Task Metrics"]["Shuffle Read Metrics"]
+                read.append(shuffle["Local Bytes Read"] + shuffle["Remote Bytes Read"])
+    assert 0 < max(read) <= stored / 3
